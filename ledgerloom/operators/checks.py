@@ -32,12 +32,12 @@ REASON_BAD_AMOUNT = "bad amount"
 REASON_TOKEN_TOO_LONG = "client token too long"
 CLIENT_TOKEN_MAX = 16
 
-_H = F.col("header_text")
-_FULL = F.col("has_full_header")
+def _full() -> Column:
+    return F.col("has_full_header")
 
 
 def _t(name: str) -> Column:
-    return header_text_columns(_H)[name]
+    return header_text_columns(F.col("header_text"))[name]
 
 
 def missing_file() -> Column:
@@ -61,21 +61,21 @@ def unknown_length_reason() -> Column:
 
 
 def bad_version() -> Column:
-    return _FULL & ~is_integer_text(_t("version_text"))
+    return _full() & ~is_integer_text(_t("version_text"))
 
 
 def v1_header(v1_enabled: bool) -> Column:
     version = parse_int32(_t("version_text"))
-    return _FULL & F.coalesce(version == 1, F.lit(False)) & F.lit(not v1_enabled)
+    return _full() & F.coalesce(version == 1, F.lit(False)) & F.lit(not v1_enabled)
 
 
 def bad_count() -> Column:
-    return _FULL & parse_int32(_t("count_text")).isNull()
+    return _full() & parse_int32(_t("count_text")).isNull()
 
 
 def count_differs() -> Column:
     declared = parse_int32(_t("count_text"))
-    return _FULL & F.coalesce(declared != F.col("detail_count"), F.lit(False))
+    return _full() & F.coalesce(declared != F.col("detail_count"), F.lit(False))
 
 
 def count_reason() -> Column:
@@ -88,7 +88,7 @@ def count_reason() -> Column:
 
 def filename_differs() -> Column:
     token = F.col("client_token")
-    return _FULL & F.coalesce(token != _t("destination"), F.lit(False))
+    return _full() & F.coalesce(token != _t("destination"), F.lit(False))
 
 
 def filename_reason() -> Column:

@@ -23,9 +23,17 @@ from ledgerloom.layouts import (
     header_field,
 )
 
-LINE = F.col("line")
-LENGTH = F.col("length")
-INDEX = F.col("record_index")
+def _line() -> Column:
+    return F.col("line")
+
+
+def _length() -> Column:
+    return F.col("length")
+
+
+def _index() -> Column:
+    return F.col("record_index")
+
 
 # Detail text fields that are stored stripped ('' when blank, never NULL).
 STRIPPED_DETAIL_FIELDS = (
@@ -39,34 +47,39 @@ STRIPPED_DETAIL_FIELDS = (
 
 def detail_records(records: DataFrame) -> DataFrame:
     """Records from index 1 onward whose length matches a detail layout."""
-    return records.where((INDEX >= 1) & LENGTH.isin(*DETAIL_LENGTHS))
+    return records.where((_index() >= 1) & _length().isin(*DETAIL_LENGTHS))
 
 
-def stripped(name: str, line: Column = LINE) -> Column:
-    return java_strip(cut(line, detail_field(name)))
+def stripped(name: str, line: Column | None = None) -> Column:
+    return java_strip(cut(_line() if line is None else line, detail_field(name)))
 
 
-def e2e_raw(line: Column = LINE) -> Column:
-    return cut(line, detail_field("end_to_end"))
+def e2e_raw(line: Column | None = None) -> Column:
+    return cut(_line() if line is None else line, detail_field("end_to_end"))
 
 
-def amount_raw(line: Column = LINE) -> Column:
-    return cut(line, detail_field("amount"))
+def amount_raw(line: Column | None = None) -> Column:
+    return cut(_line() if line is None else line, detail_field("amount"))
 
 
-def acc_type_seq(line: Column = LINE, length: Column = LENGTH) -> Column:
+def acc_type_seq(line: Column | None = None, length: Column | None = None) -> Column:
     """Account and sequence type from V2 on, unstripped; NULL for V1."""
+    line = _line() if line is None else line
+    length = _length() if length is None else length
     return F.when(length >= V2_LENGTH, cut(line, detail_field("acc_type_seq")))
 
 
-def mandate_ref(line: Column = LINE, length: Column = LENGTH) -> Column:
+def mandate_ref(line: Column | None = None, length: Column | None = None) -> Column:
     """Stripped mandate of a V3 detail; NULL when blank or not V3."""
+    line = _line() if line is None else line
+    length = _length() if length is None else length
     return F.when(
         length == V3_LENGTH, F.nullif(java_strip(cut(line, detail_field("mandate_ref"))), F.lit(""))
     )
 
 
-def detail_hash(line: Column = LINE) -> Column:
+def detail_hash(line: Column | None = None) -> Column:
+    line = _line() if line is None else line
     return content_hash(
         stripped("creditor_account", line),
         stripped("debtor_account", line),
@@ -81,13 +94,13 @@ def entry_columns(amount_scale: int = 2) -> list[Column]:
     """The 15 typed entry columns of a detail record, sequence first."""
     raw = e2e_raw()
     return [
-        INDEX.cast("int").alias("sequence"),
-        cut(LINE, detail_field("record_type")).alias("record_type"),
+        _index().cast("int").alias("sequence"),
+        cut(_line(), detail_field("record_type")).alias("record_type"),
         raw.alias("e2e_raw"),
         trailing_spaces_removed(raw).alias("e2e"),
         stripped("creditor_account").alias("creditor_account"),
         stripped("contract_ref").alias("contract_ref"),
-        cut(LINE, detail_field("currency")).alias("currency"),
+        cut(_line(), detail_field("currency")).alias("currency"),
         amount_raw().alias("amount_raw"),
         scale_amount(amount_raw(), amount_scale).alias("amount"),
         stripped("branch_code").alias("branch_code"),
@@ -161,8 +174,8 @@ def parse_counts(headers: DataFrame) -> DataFrame:
 
     ``headers`` has path, line and length of record 0.
     """
-    t = header_text_columns(LINE)
-    return headers.where(LENGTH >= HEADER_LENGTH).select(
+    t = header_text_columns(_line())
+    return headers.where(_length() >= HEADER_LENGTH).select(
         "path",
         parse_int32(t["count_text"]).alias("tx_count"),
         parse_int32(t["version_text"]).alias("layout_version"),
