@@ -3,13 +3,18 @@
 Layout under ``root``::
 
     tx_entry/arrival_id=<id>/...      one partition per arrival
-    tx_header/arrival_prefix=<xy>/... headers, by the id's first two characters
+    tx_header/arrival_prefix=<x>/...  headers, by the id's first character
     outcomes/...                      append-only verdict log
 
+    entry_arrivals/...                ids of the arrivals that have entries
+
 An upsert reads only the partitions of the arrivals it touches, merges them
 with the new rows, stages the result in the run's work folder and then
 overwrites exactly those partitions (dynamic partition overwrite).  Other
-arrivals are neither read nor written, and nothing is ever deleted.
+arrivals are neither read nor written, and nothing is ever deleted.  The
+small ``entry_arrivals`` list lets an upsert open the touched partitions
+by path instead of listing the whole table, whose folder count grows with
+every delivered file.
 """
 
 from __future__ import annotations
@@ -26,12 +31,17 @@ from ledgerloom.session import broadcast_if_small
 
 # Stored rows per written file when a large arrival is spread over tasks.
 ROWS_PER_FILE_BLOCK = 1_000_000
+# Up to this many touched arrivals are read by their partition folders.
+PARTITION_READ_LIMIT = 20_000
 PREFIX = "arrival_prefix"
 STORED_HEADER = StructType(TX_HEADER.fields + [StructField(PREFIX, StringType(), True)])
 
 
 def _prefix(col: str = "arrival_id"):
-    return F.substring(F.col(col), 1, 2)
+    """Header bucket: the id's first character (16 buckets for UUIDs).  One
+    header row per file is small, so few buckets keep the file count low;
+    a run rewrites the buckets its arrivals fall in."""
+    return F.substring(F.col(col), 1, 1)
 
 
 class SpineStore:
@@ -51,6 +61,11 @@ class SpineStore:
     def outcomes_path(self) -> str:
         return f"{self.root}/outcomes"
 
+    @property
+    def catalog_path(self) -> str:
+        """Ids of the arrivals that have an entry partition."""
+        return f"{self.root}/entry_arrivals"
+
     # -- reading -----------------------------------------------------------
     def entries(self) -> DataFrame:
         return self.spark.read.schema(TX_ENTRY).parquet(self.entries_path).select(
@@ -66,6 +81,9 @@ class SpineStore:
     def outcomes(self) -> DataFrame:
         return self.spark.read.schema(RUN_OUTCOMES).parquet(self.outcomes_path)
 
+    def catalog(self) -> DataFrame:
+        return self.spark.read.schema("arrival_id string").parquet(self.catalog_path)
+
     # -- creating ----------------------------------------------------------
     @classmethod
     def create(
@@ -79,13 +97,20 @@ class SpineStore:
         """Lay out a new store from existing tables; exact copies written
         twice in the source are stored once."""
         store = cls(spark, root)
-        store._write_entries(entries.select(*[f.name for f in TX_ENTRY.fields]).dropDuplicates(["id"]), "errorifexists")
+        rows = entries.select(*[f.name for f in TX_ENTRY.fields]).dropDuplicates(["id"])
+        store._write_entries(rows, "errorifexists")
+        store.catalog_entries(store.entries().select("arrival_id").distinct())
         store._write_headers(headers.select(*[f.name for f in TX_HEADER.fields]).distinct(), "errorifexists")
         outcomes.select(*[f.name for f in RUN_OUTCOMES.fields]).write.mode("errorifexists").parquet(
             store.outcomes_path
         )
         return store
 
+    def catalog_entries(self, arrival_ids: DataFrame) -> None:
+        arrival_ids.select("arrival_id").distinct().coalesce(1).write.mode("append").parquet(
+            self.catalog_path
+        )
+
     def _write_entries(self, df: DataFrame, mode: str) -> None:
         spread = F.floor(F.col("sequence") / F.lit(ROWS_PER_FILE_BLOCK))
         (
@@ -107,41 +132,83 @@ class SpineStore:
         )
 
     # -- upserts -------------------------------------------------------------
-    def touched_entries(self, arrival_ids: DataFrame) -> DataFrame:
-        """Stored entries of the given arrivals only.
+    def _partition_paths(self, base: str, column: str, values: list[str]) -> list[str]:
+        return [f"{base}/{column}={v}" for v in values]
 
-        The id list is broadcast after a size check, which lets dynamic
-        partition pruning skip the partitions of every other arrival.
+    def stored_entries_of(self, arrival_ids: DataFrame) -> DataFrame:
+        """Stored entries of the given arrivals, read from their partitions.
+
+        The catalog tells which arrivals have a partition, so only those
+        folders are opened and the table is never listed as a whole.  A
+        very large set of touched arrivals falls back to one scan of the
+        table with the ids as a broadcast semi join (dynamic partition
+        pruning).
         """
-        ids = broadcast_if_small(arrival_ids.select("arrival_id").distinct())
-        return self.entries().join(ids, "arrival_id", "left_semi")
+        ids = arrival_ids.select("arrival_id").distinct()
+        existing = ids.join(self.catalog().distinct(), "arrival_id", "left_semi")
+        few = existing.limit(PARTITION_READ_LIMIT + 1).collect()
+        if len(few) > PARTITION_READ_LIMIT:
+            return self.entries().join(broadcast_if_small(existing), "arrival_id", "left_semi")
+        if not few:
+            return self.spark.createDataFrame([], TX_ENTRY)
+        paths = self._partition_paths(self.entries_path, "arrival_id", [r["arrival_id"] for r in few])
+        return (
+            self.spark.read.schema(TX_ENTRY).option("basePath", self.entries_path).parquet(*paths)
+            .select(*[f.name for f in TX_ENTRY.fields])
+        )
 
     def upsert_entries(self, new: DataFrame, now: datetime, staging: str) -> DataFrame:
         """Merge ``new`` entries on (arrival_id, sequence) and store them.
 
-        ``new`` should be materialised; returns the merged rows of the
-        touched arrivals as staged.
+        ``new`` should be materialised.  Only the partitions of arrivals in
+        ``new`` are read and rewritten; returns the rewritten rows.
         """
-        stored = self.touched_entries(new)
+        if new.limit(1).count() == 0:
+            return self.spark.createDataFrame([], TX_ENTRY)
+        stored = self.stored_entries_of(new)
         merged = merge_entries(stored, new, now)
+        # Staged first: the overwrite must not read the partitions it replaces.
         merged.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.schema(TX_ENTRY).parquet(staging)
         self._write_entries(staged, "overwrite")
+        self.catalog_entries(new.join(self.catalog(), "arrival_id", "left_anti"))
         return staged
 
     def upsert_headers(self, new: DataFrame, now: datetime, staging: str) -> DataFrame:
         """Merge ``new`` headers on arrival_id; rewrites touched prefixes only."""
-        prefixes = broadcast_if_small(new.select(_prefix().alias(PREFIX)).distinct())
-        stored_all = self.spark.read.schema(STORED_HEADER).parquet(self.headers_path)
-        stored = stored_all.join(prefixes, PREFIX, "left_semi").select(
-            *[f.name for f in TX_HEADER.fields]
-        )
+        if new.limit(1).count() == 0:
+            return self.spark.createDataFrame([], TX_HEADER)
+        prefixes = [r[PREFIX] for r in new.select(_prefix().alias(PREFIX)).distinct().collect()]
+        present = set(self._listed_values(self.headers_path, PREFIX))
+        paths = self._partition_paths(self.headers_path, PREFIX, [p for p in prefixes if p in present])
+        if paths:
+            stored = (
+                self.spark.read.schema(STORED_HEADER).option("basePath", self.headers_path)
+                .parquet(*paths).select(*[f.name for f in TX_HEADER.fields])
+            )
+        else:
+            stored = self.spark.createDataFrame([], TX_HEADER)
         merged = merge_headers(stored, new, now)
         merged.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.schema(TX_HEADER).parquet(staging)
         self._write_headers(staged, "overwrite")
         return staged
 
+    def _listed_values(self, base: str, column: str) -> list[str]:
+        """Values of the first-level partition folders under ``base``."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(base)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(column + "="):
+                out.append(name[len(column) + 1:])
+        return out
+
     def append_outcomes(self, rows: DataFrame) -> None:
         rows.select(*[f.name for f in RUN_OUTCOMES.fields]).write.mode("append").parquet(
             self.outcomes_path
