@@ -44,14 +44,17 @@ class IngestSettings:
 
 @dataclass
 class IngestRun:
-    """What one run decided and wrote; every frame is a written table."""
+    """What one run decided and wrote.
+
+    ``verdicts`` and ``facts`` are written tables; ``new_entries`` and
+    ``new_headers`` are projections of written tables, so they stay the
+    same however often they are read.
+    """
 
     verdicts: DataFrame
     facts: DataFrame
     new_entries: DataFrame
     new_headers: DataFrame
-    merged_entries: DataFrame
-    merged_headers: DataFrame
     quarantine: DataFrame
     now: datetime
 
@@ -75,6 +78,33 @@ def profile_pairs(
     return records, pair_facts(pairs, profile)
 
 
+def decide(
+    spark: SparkSession,
+    store: SpineStore,
+    arrivals: DataFrame,
+    book_files: DataFrame,
+    book_lines: DataFrame,
+    work: str,
+    settings: IngestSettings,
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Every check of every pending pair, before anything is written.
+
+    Returns (records, facts with verdicts, quarantine, accepted pairs), all
+    computed from tables written under ``work``.
+    """
+    normal = read_arrivals(arrivals)
+    quarantine = materialise(normal.quarantine, f"{work}/quarantine")
+    pending = latest_attempts(skip_completed(normal.valid, store.outcomes()))
+    pending = materialise(pending, f"{work}/pending")
+    records, facts = profile_pairs(
+        pending, book_files, book_lines, settings.block_bytes, f"{work}/records"
+    )
+    verdicts = decide_verdicts(facts, settings.v1_enabled)
+    judged = materialise(facts.join(verdicts, ["arrival_id", "attempt"]), f"{work}/judged")
+    accepted = judged.where(F.col("verdict") == ACCEPTED)
+    return records, judged, quarantine, accepted
+
+
 def ingest(
     spark: SparkSession,
     store: SpineStore,
@@ -90,34 +120,22 @@ def ingest(
     now = now or datetime.now(timezone.utc)
     work = work.rstrip("/")
 
-    normal = read_arrivals(arrivals)
-    quarantine = materialise(normal.quarantine, f"{work}/quarantine")
-    pending = latest_attempts(skip_completed(normal.valid, store.outcomes()))
-    pending = materialise(pending, f"{work}/pending")
-
-    records, facts = profile_pairs(
-        pending, book_files, book_lines, settings.block_bytes, f"{work}/records"
-    )
-    facts = materialise(facts, f"{work}/facts")
-    verdicts = materialise(decide_verdicts(facts, settings.v1_enabled), f"{work}/verdicts")
-
-    accepted = verdicts.where(F.col("verdict") == ACCEPTED).select("arrival_id", "attempt")
-    accepted_pairs = facts.join(broadcast_if_small(accepted), ["arrival_id", "attempt"], "left_semi")
-    new_entries = materialise(
-        parse_entries(records_of_pairs(accepted_pairs, records), settings.amount_scale)
-        .select(*PARSED_ENTRY_COLUMNS),
-        f"{work}/new_entries",
-    )
-    new_headers = materialise(
-        parse_headers(accepted_pairs).select(*PARSED_HEADER_COLUMNS), f"{work}/new_headers"
+    records, judged, quarantine, accepted = decide(
+        spark, store, arrivals, book_files, book_lines, work, settings
     )
+    verdicts = judged.select("arrival_id", "attempt", "verdict", "reason")
+    new_entries = parse_entries(
+        records_of_pairs(accepted, records), settings.amount_scale
+    ).select(*PARSED_ENTRY_COLUMNS)
+    new_headers = parse_headers(accepted).select(*PARSED_HEADER_COLUMNS)
 
     # Entries, then headers, then the outcome that marks completion.
-    merged_entries = store.upsert_entries(new_entries.drop("attempt"), now, f"{work}/staged_entries")
-    merged_headers = store.upsert_headers(new_headers.drop("attempt"), now, f"{work}/staged_headers")
+    store.upsert_entries(
+        new_entries.drop("attempt"), now, f"{work}/staged_entries", accepted.select("arrival_id")
+    )
+    store.upsert_headers(new_headers.drop("attempt"), now, f"{work}/staged_headers")
     store.append_outcomes(outcome_rows(verdicts, store.outcomes(), now))
-    return IngestRun(verdicts, facts, new_entries, new_headers, merged_entries, merged_headers,
-                     quarantine, now)
+    return IngestRun(verdicts, judged, new_entries, new_headers, quarantine, now)
 
 
 def outcome_rows(verdicts: DataFrame, recorded: DataFrame, now: datetime) -> DataFrame:

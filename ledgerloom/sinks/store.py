@@ -112,6 +112,12 @@ class SpineStore:
         )
 
     def _write_entries(self, df: DataFrame, mode: str) -> None:
+        """Write entry rows into their arrival partitions.
+
+        Each arrival's rows are first gathered, in blocks of
+        ``ROWS_PER_FILE_BLOCK`` sequences spread over tasks, so a partition
+        gets one file per block instead of one per task.
+        """
         spread = F.floor(F.col("sequence") / F.lit(ROWS_PER_FILE_BLOCK))
         (
             df.repartition("arrival_id", spread)
@@ -135,50 +141,69 @@ class SpineStore:
     def _partition_paths(self, base: str, column: str, values: list[str]) -> list[str]:
         return [f"{base}/{column}={v}" for v in values]
 
-    def stored_entries_of(self, arrival_ids: DataFrame) -> DataFrame:
-        """Stored entries of the given arrivals, read from their partitions.
+    def stored_arrivals(self, arrival_ids: DataFrame) -> DataFrame:
+        """The given arrivals that already have an entry partition."""
+        ids = arrival_ids.select("arrival_id").distinct()
+        return ids.join(self.catalog().distinct(), "arrival_id", "left_semi")
 
-        The catalog tells which arrivals have a partition, so only those
-        folders are opened and the table is never listed as a whole.  A
-        very large set of touched arrivals falls back to one scan of the
-        table with the ids as a broadcast semi join (dynamic partition
-        pruning).
+    def stored_entries_of(self, existing: list[str] | DataFrame) -> DataFrame:
+        """Stored entries of arrivals known to have a partition.
+
+        A list of ids is read by its partition folders, so the table is
+        never listed as a whole; a frame of ids (too many to list) falls
+        back to one scan of the table with the ids as a broadcast semi join
+        (dynamic partition pruning).
         """
-        ids = arrival_ids.select("arrival_id").distinct()
-        existing = ids.join(self.catalog().distinct(), "arrival_id", "left_semi")
-        few = existing.limit(PARTITION_READ_LIMIT + 1).collect()
-        if len(few) > PARTITION_READ_LIMIT:
+        if isinstance(existing, DataFrame):
             return self.entries().join(broadcast_if_small(existing), "arrival_id", "left_semi")
-        if not few:
+        if not existing:
             return self.spark.createDataFrame([], TX_ENTRY)
-        paths = self._partition_paths(self.entries_path, "arrival_id", [r["arrival_id"] for r in few])
+        paths = self._partition_paths(self.entries_path, "arrival_id", existing)
         return (
             self.spark.read.schema(TX_ENTRY).option("basePath", self.entries_path).parquet(*paths)
             .select(*[f.name for f in TX_ENTRY.fields])
         )
 
-    def upsert_entries(self, new: DataFrame, now: datetime, staging: str) -> DataFrame:
+    def upsert_entries(
+        self, new: DataFrame, now: datetime, staging: str, touched: DataFrame | None = None
+    ) -> None:
         """Merge ``new`` entries on (arrival_id, sequence) and store them.
 
-        ``new`` should be materialised.  Only the partitions of arrivals in
-        ``new`` are read and rewritten; returns the rewritten rows.
+        ``new`` must be deterministic (computed from written tables).
+        Arrivals without stored entries are written straight into their
+        new partitions.  Arrivals with stored entries are merged: their
+        partitions are read by path, merged with the new rows, staged in
+        ``staging`` and then overwritten.  Other partitions are untouched.
+        ``touched``, a small written table of the arrival ids in ``new``,
+        spares recomputing ``new`` to find them.
         """
-        if new.limit(1).count() == 0:
-            return self.spark.createDataFrame([], TX_ENTRY)
-        stored = self.stored_entries_of(new)
-        merged = merge_entries(stored, new, now)
-        # Staged first: the overwrite must not read the partitions it replaces.
-        merged.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.schema(TX_ENTRY).parquet(staging)
-        self._write_entries(staged, "overwrite")
-        self.catalog_entries(new.join(self.catalog(), "arrival_id", "left_anti"))
-        return staged
-
-    def upsert_headers(self, new: DataFrame, now: datetime, staging: str) -> DataFrame:
-        """Merge ``new`` headers on arrival_id; rewrites touched prefixes only."""
-        if new.limit(1).count() == 0:
-            return self.spark.createDataFrame([], TX_HEADER)
+        if touched is None:
+            touched = new.select("arrival_id").distinct()
+        if touched.limit(1).count() == 0:
+            return
+        existing_ids = self.stored_arrivals(touched)
+        few = existing_ids.limit(PARTITION_READ_LIMIT + 1).collect()
+        existing: list[str] | DataFrame = [r["arrival_id"] for r in few]
+        if len(few) > PARTITION_READ_LIMIT:
+            existing = existing_ids
+        marks = broadcast_if_small(existing_ids)
+        fresh = new.join(marks, "arrival_id", "left_anti")
+        empty = self.spark.createDataFrame([], TX_ENTRY)
+        self._write_entries(merge_entries(empty, fresh, now), "overwrite")
+        if few:
+            again = new.join(marks, "arrival_id", "left_semi")
+            merged = merge_entries(self.stored_entries_of(existing), again, now)
+            # Staged first: the overwrite must not read the partitions it replaces.
+            merged.write.mode("errorifexists").parquet(staging)
+            self._write_entries(self.spark.read.schema(TX_ENTRY).parquet(staging), "overwrite")
+        written = new.select("arrival_id").distinct()
+        self.catalog_entries(written.join(marks, "arrival_id", "left_anti"))
+
+    def upsert_headers(self, new: DataFrame, now: datetime, staging: str) -> None:
+        """Merge ``new`` headers on arrival_id; rewrites touched buckets only."""
         prefixes = [r[PREFIX] for r in new.select(_prefix().alias(PREFIX)).distinct().collect()]
+        if not prefixes:
+            return
         present = set(self._listed_values(self.headers_path, PREFIX))
         paths = self._partition_paths(self.headers_path, PREFIX, [p for p in prefixes if p in present])
         if paths:
@@ -190,9 +215,7 @@ class SpineStore:
             stored = self.spark.createDataFrame([], TX_HEADER)
         merged = merge_headers(stored, new, now)
         merged.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.schema(TX_HEADER).parquet(staging)
-        self._write_headers(staged, "overwrite")
-        return staged
+        self._write_headers(self.spark.read.schema(TX_HEADER).parquet(staging), "overwrite")
 
     def _listed_values(self, base: str, column: str) -> list[str]:
         """Values of the first-level partition folders under ``base``."""
