@@ -31,6 +31,7 @@ from ledgerloom.sources.records import (
     scan_records as _scan_records,
 )
 from ledgerloom.sources.tables import BookTables, read_table
+from ledgerloom.streaming.ingest_stream import start_ingest_stream, stream_verdicts
 
 AMOUNT_SCALE = 2
 
@@ -386,3 +387,14 @@ def export_spine_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     jdbc.export_entries(spark, entries, url)
     return jdbc.read_table(spark, url, jdbc.ENTRY_TABLE)
 
+
+
+def ingest_books_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry read as a stream, ingested batch by batch."""
+    t = BookTables.read(spark, folder)
+    work = new_work_folder(spark, "stream")
+    store = new_store_from(spark, f"{work}/store", t.run_outcomes, t.spine_headers, t.spine_entries)
+    registry = f"{folder.rstrip('/')}/arrival[s].parquet"
+    query = start_ingest_stream(spark, registry, store, t.book_files, t.book_lines, f"{work}/stream")
+    query.awaitTermination()
+    return stream_verdicts(spark, f"{work}/stream")

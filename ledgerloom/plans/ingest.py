@@ -13,6 +13,7 @@ pending, and the upserts give the same rows when applied twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -114,8 +115,13 @@ def ingest(
     work: str,
     settings: IngestSettings | None = None,
     now: datetime | None = None,
+    on_decided: Callable[[DataFrame], None] | None = None,
 ) -> IngestRun:
-    """Ingest every pending arrival into ``store``; see the module."""
+    """Ingest every pending arrival into ``store``; see the module.
+
+    ``on_decided``, if given, receives the run's verdicts after every check
+    and before the first write, e.g. to record them durably.
+    """
     settings = settings or IngestSettings()
     now = now or datetime.now(timezone.utc)
     work = work.rstrip("/")
@@ -124,6 +130,8 @@ def ingest(
         spark, store, arrivals, book_files, book_lines, work, settings
     )
     verdicts = judged.select("arrival_id", "attempt", "verdict", "reason")
+    if on_decided is not None:
+        on_decided(verdicts)
     new_entries = parse_entries(
         records_of_pairs(accepted, records), settings.amount_scale
     ).select(*PARSED_ENTRY_COLUMNS)
