@@ -99,7 +99,7 @@ class SpineStore:
         store = cls(spark, root)
         rows = entries.select(*[f.name for f in TX_ENTRY.fields]).dropDuplicates(["id"])
         store._write_entries(rows, "errorifexists")
-        store.catalog_entries(store.entries().select("arrival_id").distinct())
+        store.catalog_entries(rows.select("arrival_id").distinct())
         store._write_headers(headers.select(*[f.name for f in TX_HEADER.fields]).distinct(), "errorifexists")
         outcomes.select(*[f.name for f in RUN_OUTCOMES.fields]).write.mode("errorifexists").parquet(
             store.outcomes_path

@@ -43,3 +43,9 @@ def test_numbering_plan_has_no_window_over_whole_files(spark):
     plan = number_records(df, 64)._jdf.queryExecution().executedPlan().toString()
     assert "_block" in plan
     assert F is not None
+
+
+def test_blocked_rank_keeps_rows_without_a_group(spark):
+    df = spark.createDataFrame([("a", 1), (None, 2), ("a", 3)], "g string, s long")
+    got = sorted((r["g"] or "", r["s"], r["r"]) for r in blocked_rank(df, ["g"], "s", 1, "r").collect())
+    assert got == [("", 2, None), ("a", 1, 1), ("a", 3, 2)]
