@@ -308,8 +308,9 @@ def diff_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_ingests(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted entries computed scattered over many partitions with tiny
-    numbering blocks, against one partition with one block per file."""
+    """Accepted entries computed scattered over many partitions with
+    numbering blocks of 1 KiB (a few lines each), against one partition with
+    one block per file."""
     t = BookTables.read(spark, folder)
     pairs = _normal(spark, folder)
 
@@ -319,7 +320,7 @@ def diff_ingests(spark: SparkSession, folder: str) -> DataFrame:
         verdicts = checks.decide_verdicts(facts)
         return joins.keep_accepted(entries, verdicts).select(*PARSED_ENTRY_COLUMNS)
 
-    scattered = accepted_entries(t.book_lines.repartition(64), 256)
+    scattered = accepted_entries(t.book_lines.repartition(64), 1024)
     single = accepted_entries(t.book_lines.coalesce(1), 1 << 40)
     return joins.diff_rows(scattered, single).select("side", *PARSED_ENTRY_COLUMNS)
 
