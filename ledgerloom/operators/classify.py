@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.layouts import HEADER_LENGTH, V1_LENGTH, V2_LENGTH, V3_LENGTH
+from ledgerloom.layouts import V1_LENGTH, V2_LENGTH, V3_LENGTH
 from ledgerloom.session import broadcast_if_small
 
 
@@ -54,5 +54,3 @@ def cut_fields(records: DataFrame, record_layouts: DataFrame) -> DataFrame:
         F.when(F.col("start_pos") < F.length("line"), value).otherwise(F.lit("")).alias("value"),
     )
 
-
-__all__ = ["classify_records", "cut_fields", "layout_of", "HEADER_LENGTH"]

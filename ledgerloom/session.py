@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -12,15 +11,16 @@ from pyspark.sql import functions as F
 # Largest number of rows a side may have to be broadcast to every executor.
 # Sides are measured before the decision; larger ones use a shuffle join and
 # rely on adaptive execution to split skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Reads ``spark.checkpoint.dir`` (or the checkpoint folder already set on
-    the context).  Only when neither is set, as in a local test session, a
-    fresh folder is created and registered as the checkpoint folder.
+    the context).  When neither is set, a local session (as in tests) gets a
+    fresh temporary folder; any other session must name a shared folder,
+    since executors on other machines could not read a local one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="ledgerloom-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -39,15 +41,6 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/ledgerloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI, for tools that need a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``limit`` rows.
 
@@ -67,7 +60,3 @@ def materialise(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
-
-def ensure_dir_absent(path: str) -> None:
-    if os.path.exists(local_path(path)):
-        raise FileExistsError(path)

@@ -53,7 +53,7 @@ def listed_pairs(pairs: DataFrame, book_files: DataFrame) -> DataFrame:
     return pairs.join(book_files.select("path").distinct(), "path", "left_semi")
 
 
-def records_of_pairs(pairs: DataFrame, records: DataFrame, limit_pairs: bool = True) -> DataFrame:
+def records_of_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Give each pair every record of its path; pairs sharing a path each get
     all of its records.
 
@@ -62,9 +62,7 @@ def records_of_pairs(pairs: DataFrame, records: DataFrame, limit_pairs: bool = T
     task by a shuffle on its path.  A pair set too large to broadcast falls
     back to a shuffle join whose skewed partitions adaptive execution splits.
     """
-    small = pairs.select("arrival_id", "attempt", "path")
-    if limit_pairs:
-        small = broadcast_if_small(small)
+    small = broadcast_if_small(pairs.select("arrival_id", "attempt", "path"))
     return records.join(small, "path")
 
 
