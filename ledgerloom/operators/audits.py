@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import is_amount_text
 from ledgerloom.operators.ranking import blocked_rank
+from ledgerloom.session import broadcast_if_small
 
 # Sequences per block when ranking repeats inside one arrival and hash.
 SEQUENCE_BLOCK = 1 << 16
@@ -164,7 +165,9 @@ def stale_trailing_entries(headers: DataFrame, entries: DataFrame) -> DataFrame:
     """Stored entries beyond their header's declared count."""
     declared = headers.groupBy("arrival_id").agg(F.max("tx_count").alias("tx_count"))
     d = distinct_entries(entries, "arrival_id", "sequence", "e2e", "amount")
-    return d.join(declared, "arrival_id").where(F.col("sequence") > F.col("tx_count")).select(
+    # One row per header: broadcast after a size check, so an arrival holding
+    # a large share of the entries is not gathered into one task.
+    return d.join(broadcast_if_small(declared), "arrival_id").where(F.col("sequence") > F.col("tx_count")).select(
         "arrival_id", "sequence", "tx_count", "e2e", "amount"
     )
 

@@ -62,3 +62,32 @@ def test_job_matches_sql(spark, folder, duck, name):
     if name not in ORDERED:
         got, expected = sorted(got, key=key), sorted(expected, key=key)
     assert got == expected
+
+
+STORED_TABLE_AUDITS = [
+    "audit_amounts", "audit_sequences", "check_constraints_entries", "check_constraints_headers",
+    "client_day_totals", "count_entries", "cross_arrival_repeats", "duplicate_exposure",
+    "latest_outcomes", "list_entries", "mandate_coverage", "read_spine", "scan_duplicates",
+    "stale_trailing_entries", "verdicts_by_day",
+]
+
+
+@pytest.fixture(scope="module")
+def large(data_dir):
+    folder = str(data_dir / "sf0.1")
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", STORED_TABLE_AUDITS)
+def test_stored_table_audits_at_the_largest_scale(spark, large, name):
+    folder, con = large
+    df = getattr(jobs, name)(spark, folder)
+    got = rows(df.collect())
+    expected = rows(con.sql((SQL / f"{name}.sql").read_text()).fetchall())
+    if name not in ORDERED:
+        got, expected = sorted(got, key=key), sorted(expected, key=key)
+    assert got == expected
