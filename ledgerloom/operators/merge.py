@@ -62,6 +62,33 @@ def merge(
     return j.select(*[out[c].alias(c) for c in columns])
 
 
+def stamp_new(new: DataFrame, keys: list[str], columns: list[str], now: datetime,
+              id_namespace: str) -> DataFrame:
+    """Bookkeeping for rows whose keys are not stored yet: no join needed."""
+    stamp = F.lit(now).cast("timestamp")
+    extra = {
+        "id": stable_uuid(id_namespace, *[F.col(k) for k in keys]),
+        "version": F.lit(0).cast("long"),
+        "created_at": stamp,
+        "updated_at": stamp,
+    }
+    return new.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in columns])
+
+
+def new_entries_stamped(new: DataFrame, now: datetime) -> DataFrame:
+    """Entries of arrivals without stored entries, ready to store."""
+    cols = [f.name for f in TX_ENTRY.fields]
+    rows = stamp_new(new, ["arrival_id", "sequence"], cols, now, "tx_entry")
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TX_ENTRY.fields])
+
+
+def new_headers_stamped(new: DataFrame, now: datetime) -> DataFrame:
+    """Headers of arrivals without a stored header, ready to store."""
+    cols = [f.name for f in TX_HEADER.fields]
+    rows = stamp_new(new, ["arrival_id"], cols, now, "tx_header")
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TX_HEADER.fields])
+
+
 def merge_entries(stored: DataFrame, new: DataFrame, now: datetime) -> DataFrame:
     """Upsert of entries on (arrival_id, sequence); nothing is deleted."""
     cols = [f.name for f in TX_ENTRY.fields]

@@ -25,12 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.operators.merge import merge_entries, merge_headers
+from ledgerloom.operators.merge import (
+    merge_entries,
+    merge_headers,
+    new_entries_stamped,
+    new_headers_stamped,
+)
 from ledgerloom.schemas import RUN_OUTCOMES, TX_ENTRY, TX_HEADER
 from ledgerloom.session import broadcast_if_small
 
 # Stored rows per written file when a large arrival is spread over tasks.
-ROWS_PER_FILE_BLOCK = 1_000_000
+ROWS_PER_FILE_BLOCK = 250_000
 # Up to this many touched arrivals are read by their partition folders.
 PARTITION_READ_LIMIT = 20_000
 PREFIX = "arrival_prefix"
@@ -188,8 +193,7 @@ class SpineStore:
             existing = existing_ids
         marks = broadcast_if_small(existing_ids)
         fresh = new.join(marks, "arrival_id", "left_anti")
-        empty = self.spark.createDataFrame([], TX_ENTRY)
-        self._write_entries(merge_entries(empty, fresh, now), "overwrite")
+        self._write_entries(new_entries_stamped(fresh, now), "overwrite")
         if few:
             again = new.join(marks, "arrival_id", "left_semi")
             merged = merge_entries(self.stored_entries_of(existing), again, now)
@@ -211,9 +215,9 @@ class SpineStore:
                 self.spark.read.schema(STORED_HEADER).option("basePath", self.headers_path)
                 .parquet(*paths).select(*[f.name for f in TX_HEADER.fields])
             )
+            merged = merge_headers(stored, new, now)
         else:
-            stored = self.spark.createDataFrame([], TX_HEADER)
-        merged = merge_headers(stored, new, now)
+            merged = new_headers_stamped(new, now)
         merged.write.mode("errorifexists").parquet(staging)
         self._write_headers(self.spark.read.schema(TX_HEADER).parquet(staging), "overwrite")
 
