@@ -25,7 +25,7 @@ from ledgerloom.operators.parse import parse_entries, parse_headers
 from ledgerloom.operators.profile import file_facts, pair_facts, profile_files
 from ledgerloom.operators.registry import latest_attempts, skip_completed
 from ledgerloom.schemas import PARSED_ENTRY_COLUMNS, PARSED_HEADER_COLUMNS
-from ledgerloom.session import broadcast_if_small, materialise
+from ledgerloom.session import broadcast_if_small, keep_keys, materialise
 from ledgerloom.sinks.store import SpineStore
 from ledgerloom.sources.arrivals import read_arrivals
 from ledgerloom.sources.records import (
@@ -67,14 +67,16 @@ def profile_pairs(
     """Number the records of the pairs' files and profile each pair.
 
     Returns (records, pair facts).  With ``records_folder`` the numbered
-    records are written there once and reused by every later step.
+    records are written there once and reused by every later step.  Only
+    the lines of the pairs' files are read: a short path list is pushed
+    into the scan (see ``keep_keys``).
     """
-    paths = broadcast_if_small(pairs.select("path").distinct())
-    lines = book_lines.join(paths, "path", "left_semi")
+    paths = pairs.select("path").distinct()
+    lines = keep_keys(book_lines, paths, "path")
     records = decoded_records(number_records(lines, block_bytes))
     if records_folder is not None:
         records = materialise(records, records_folder)
-    listing = book_files.join(paths, "path", "left_semi")
+    listing = keep_keys(book_files, paths, "path")
     profile = profile_files(listing, file_facts(records))
     return records, pair_facts(pairs, profile)
 

@@ -51,6 +51,27 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
+# Up to this many key values are pushed into a Parquet scan as an IN filter,
+# which skips row groups by their statistics instead of reading every one.
+PUSHED_VALUE_LIMIT = 10_000
+
+
+def keep_keys(big: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``big`` whose ``column`` is among the values of ``keys``.
+
+    A short list of values (at most ``PUSHED_VALUE_LIMIT``, checked) becomes
+    an IN filter that reaches the Parquet scan, so a table clustered by the
+    column is read only where the values lie.  A longer list is a broadcast
+    semi join when it is small enough, else a shuffle semi join.
+    """
+    values = keys.select(column).distinct()
+    few = values.limit(PUSHED_VALUE_LIMIT + 1).collect()
+    if len(few) <= PUSHED_VALUE_LIMIT:
+        wanted = [r[0] for r in few if r[0] is not None]
+        return big.where(F.col(column).isin(wanted))
+    return big.join(broadcast_if_small(values), column, "left_semi")
+
+
 def materialise(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to ``folder`` as Parquet and read it back.
 

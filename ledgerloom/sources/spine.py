@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.schemas import TX_ENTRY
-from ledgerloom.session import broadcast_if_small
-
-# Up to this many ids are pushed into the Parquet scan as an IN filter, which
-# skips row groups by their statistics; more ids use a broadcast semi join.
-PUSHED_ID_LIMIT = 10_000
+from ledgerloom.session import keep_keys
 
 
 def read_spine_entries(spark: SparkSession, path: str, arrival_ids: DataFrame) -> DataFrame:
@@ -25,9 +20,4 @@ def read_spine_entries(spark: SparkSession, path: str, arrival_ids: DataFrame) -
     )
     if missing:
         raise ValueError(f"stored entries lack columns: {sorted(missing)}")
-    ids = arrival_ids.select("arrival_id").distinct()
-    few = ids.limit(PUSHED_ID_LIMIT + 1).collect()
-    if len(few) <= PUSHED_ID_LIMIT:
-        wanted = [r["arrival_id"] for r in few if r["arrival_id"] is not None]
-        return entries.where(F.col("arrival_id").isin(wanted))
-    return entries.join(broadcast_if_small(ids), "arrival_id", "left_semi")
+    return keep_keys(entries, arrival_ids, "arrival_id")
