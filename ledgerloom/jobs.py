@@ -204,8 +204,11 @@ def decide_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_accepted(spark: SparkSession, folder: str) -> DataFrame:
     t = BookTables.read(spark, folder)
     pairs = _normal(spark, folder)
-    _, facts = profile_pairs(pairs, t.book_files, t.book_lines, DEFAULT_BLOCK_BYTES)
-    scanned = _scan_records(pairs, t.book_files, t.book_lines)
+    records, facts = profile_pairs(pairs, t.book_files, t.book_lines, DEFAULT_BLOCK_BYTES)
+    # The records numbered for the profile are the scanned records too.
+    scanned = records_of_pairs(listed_pairs(pairs, t.book_files), records).select(
+        "arrival_id", "attempt", "record_index", "line", "length"
+    )
     return joins.keep_accepted(scanned, checks.decide_verdicts(facts))
 
 
