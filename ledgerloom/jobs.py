@@ -46,10 +46,6 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_records(_number_records(lines))
 
 
-def _details(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.detail_records(_records(spark, folder))
-
-
 def _listed_facts(spark: SparkSession, folder: str, all_pairs: bool = False):
     """(records, pair facts) for normalised pairs; listed pairs only unless
     ``all_pairs``."""
@@ -151,49 +147,46 @@ def check_missing_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _check(check):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        _, facts = _listed_facts(spark, folder)
-        return check(facts)
-
-    job.__doc__ = check.__doc__
-    return job
+def _listed_check(spark: SparkSession, folder: str, check) -> DataFrame:
+    """Run one structural check over the listed pairs of ``folder``."""
+    _, facts = _listed_facts(spark, folder)
+    return check(facts)
 
 
 def check_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_empty)(spark, folder)
+    return _listed_check(spark, folder, checks.check_empty)
 
 
 def check_header_length(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_header_length)(spark, folder)
+    return _listed_check(spark, folder, checks.check_header_length)
 
 
 def check_record_lengths(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_record_lengths)(spark, folder)
+    return _listed_check(spark, folder, checks.check_record_lengths)
 
 
 def check_version(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_version)(spark, folder)
+    return _listed_check(spark, folder, checks.check_version)
 
 
 def check_declared_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_declared_count)(spark, folder)
+    return _listed_check(spark, folder, checks.check_declared_count)
 
 
 def check_filename(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_filename)(spark, folder)
+    return _listed_check(spark, folder, checks.check_filename)
 
 
 def check_framing(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_framing)(spark, folder)
+    return _listed_check(spark, folder, checks.check_framing)
 
 
 def check_detail_version(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_detail_version)(spark, folder)
+    return _listed_check(spark, folder, checks.check_detail_version)
 
 
 def check_numerics(spark: SparkSession, folder: str) -> DataFrame:
-    return _check(checks.check_numerics)(spark, folder)
+    return _listed_check(spark, folder, checks.check_numerics)
 
 
 def decide_verdicts(spark: SparkSession, folder: str) -> DataFrame:
