@@ -143,8 +143,13 @@ class SpineStore:
         )
 
     # -- upserts -------------------------------------------------------------
+    def _catalog_utils(self):
+        return self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
     def _partition_paths(self, base: str, column: str, values: list[str]) -> list[str]:
-        return [f"{base}/{column}={v}" for v in values]
+        """Folder of each partition value, escaped the way Spark names them."""
+        utils = self._catalog_utils()
+        return [f"{base}/{column}={utils.escapePathName(v)}" for v in values]
 
     def stored_arrivals(self, arrival_ids: DataFrame) -> DataFrame:
         """The given arrivals that already have an entry partition."""
@@ -233,7 +238,7 @@ class SpineStore:
         for status in fs.listStatus(path):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(column + "="):
-                out.append(name[len(column) + 1:])
+                out.append(self._catalog_utils().unescapePathName(name[len(column) + 1:]))
         return out
 
     def append_outcomes(self, rows: DataFrame) -> None:

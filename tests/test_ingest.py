@@ -119,3 +119,23 @@ def test_results_do_not_depend_on_blocks_or_partitions(spark, scratch):
     ingest(spark, a, arrivals, files, lines, f"{scratch}/ra", IngestSettings(block_bytes=64), NOW1)
     ingest(spark, b, arrivals, files, lines.coalesce(1), f"{scratch}/rb", IngestSettings(), NOW1)
     assert snapshot(a) == snapshot(b)
+
+
+def test_stored_arrivals_with_unusual_ids_are_merged(spark, scratch):
+    # Made-up stored rows whose arrival id needs escaping in folder names.
+    odd_id = "LEGACY/1:%A"
+    stored = spark.createDataFrame(
+        [(f"id-{s}", odd_id, s, "01", "E", "E", "C", "", "ZAR", "000000000000100", None, "", "", "", None,
+          None, "h", 0, NOW1.replace(tzinfo=None), NOW1.replace(tzinfo=None)) for s in (1, 2)], TX_ENTRY)
+    store = SpineStore.create(spark, f"{scratch}/store", spark.createDataFrame([], TX_HEADER), stored,
+                              spark.createDataFrame([], RUN_OUTCOMES))
+    new = spark.createDataFrame(
+        [(odd_id, 1, "02", "N", "N", "C", "", "ZAR", "000000000000200", None, "", "", "", None, None, "g")],
+        "arrival_id string, sequence int, record_type string, e2e_raw string, e2e string, creditor_account string, "
+        "contract_ref string, currency string, amount_raw string, amount decimal(18,2), branch_code string, "
+        "debtor_name string, debtor_account string, acc_type_seq string, mandate_ref string, content_hash string")
+    store.upsert_entries(new, NOW2, f"{scratch}/staging")
+    rows = {r["sequence"]: r for r in store.entries().collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[1]["record_type"] == "02" and rows[1]["id"] == "id-1"
+    assert rows[2]["record_type"] == "01"
