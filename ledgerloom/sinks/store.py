@@ -102,8 +102,8 @@ class SpineStore:
         """Lay out a new store from existing tables; exact copies written
         twice in the source are stored once."""
         store = cls(spark, root)
-        rows = entries.select(*[f.name for f in TX_ENTRY.fields]).dropDuplicates(["id"])
-        store._write_entries(rows, "errorifexists")
+        rows = entries.select(*[f.name for f in TX_ENTRY.fields])
+        store._write_entries(rows, "errorifexists", drop_copies=True)
         store.catalog_entries(rows.select("arrival_id").distinct())
         store._write_headers(headers.select(*[f.name for f in TX_HEADER.fields]).distinct(), "errorifexists")
         outcomes.select(*[f.name for f in RUN_OUTCOMES.fields]).write.mode("errorifexists").parquet(
@@ -116,16 +116,21 @@ class SpineStore:
             self.catalog_path
         )
 
-    def _write_entries(self, df: DataFrame, mode: str) -> None:
+    def _write_entries(self, df: DataFrame, mode: str, drop_copies: bool = False) -> None:
         """Write entry rows into their arrival partitions.
 
         Each arrival's rows are first gathered, in blocks of
         ``ROWS_PER_FILE_BLOCK`` sequences spread over tasks, so a partition
-        gets one file per block instead of one per task.
+        gets one file per block instead of one per task.  With
+        ``drop_copies``, rows written twice (same id, hence same arrival and
+        sequence) are stored once, using that same shuffle.
         """
         spread = F.floor(F.col("sequence") / F.lit(ROWS_PER_FILE_BLOCK))
+        df = df.withColumn("_spread", spread).repartition("arrival_id", "_spread")
+        if drop_copies:
+            df = df.dropDuplicates(["arrival_id", "_spread", "id"])
         (
-            df.repartition("arrival_id", spread)
+            df.drop("_spread")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("arrival_id")

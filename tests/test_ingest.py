@@ -139,3 +139,24 @@ def test_stored_arrivals_with_unusual_ids_are_merged(spark, scratch):
     assert sorted(rows) == [1, 2]
     assert rows[1]["record_type"] == "02" and rows[1]["id"] == "id-1"
     assert rows[2]["record_type"] == "01"
+
+
+def test_upsert_jobs_keep_one_row_per_key(spark, data_dir):
+    """The merged tables hold every stored key plus every accepted new key,
+    once each, with an id on every row."""
+    from ledgerloom import jobs
+
+    folder = str(data_dir / "odd")
+    stored = spark.read.parquet(f"{folder}/spine_entries.parquet").select("arrival_id", "sequence")
+    accepted = jobs.ingest_books(spark, folder).where(F.col("verdict") == ACCEPTED)
+    new = jobs.parse_entries(spark, folder).join(accepted, ["arrival_id", "attempt"], "left_semi")
+    expected = stored.union(new.select("arrival_id", "sequence")).distinct().count()
+    merged = jobs.upsert_entries(spark, folder)
+    assert merged.count() == expected
+    assert merged.select("arrival_id", "sequence").distinct().count() == expected
+    assert merged.select("id").distinct().count() == expected
+    assert merged.where(F.col("id").isNull()).count() == 0
+    headers = jobs.upsert_headers(spark, folder)
+    header_keys = spark.read.parquet(f"{folder}/spine_headers.parquet").select("arrival_id").union(
+        accepted.select("arrival_id")).distinct().count()
+    assert headers.count() == header_keys == headers.select("arrival_id").distinct().count()
