@@ -25,6 +25,8 @@ SHARDS = 40
 ROW_BYTES = 16
 # A boundary may lie off its place by this part of a shard.
 TOLERANCE = 0.001
+# Copies of one text stay in one shard when all have at most this part of a shard.
+WHOLE_TEXT = 0.02
 # Key bits that one round of counting resolves.
 ROUND_BITS = 12
 # Rows of a shard are numbered in stretches of about this many rows.
@@ -32,26 +34,34 @@ STRETCH_ROWS = 100_000
 
 
 def _key_bits(high: Column, low: Column, start: int) -> Column:
-    """The ROUND_BITS key bits from bit ``start`` of the 128-bit key, whose
-    halves are ordered as unsigned numbers."""
+    """The ROUND_BITS key bits from bit ``start`` of the 128-bit key.  The sign
+    bit is turned, so that digits have the order of the signed halves."""
     word, at = (high, start) if start < 64 else (low, start - 64)
     width = min(ROUND_BITS, 64 - at)
-    return F.shiftrightunsigned(word, 64 - at - width).bitwiseAND((1 << width) - 1)
+    ordered = word.bitwiseXOR(F.lit(-(1 << 63)))
+    return F.shiftrightunsigned(ordered, 64 - at - width).bitwiseAND((1 << width) - 1)
 
 
 def _round_starts() -> list[int]:
     return [*range(0, 64, ROUND_BITS), *range(64, 128, ROUND_BITS)]
 
 
-def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, ...]]:
+def _first_key(digits: tuple[int, ...]) -> tuple[int, int]:
+    """(high, low) of the smallest key with these leading digits."""
+    ends = [min(s + ROUND_BITS, 64 if s < 64 else 128) for s in _round_starts()]
+    key = sum(d << 128 - end for d, end in zip(digits, ends, strict=False))
+    key = min(key, (1 << 128) - 1)
+    return (key >> 64) - (1 << 63), (key & (1 << 64) - 1) - (1 << 63)
+
+
+def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int]]:
     """The boundaries between shards of near equal bytes, for ``keys`` (high,
-    low, size).  A boundary is a tuple of leading key digits, one for each
-    round; rows whose leading digits are at or above it lie beyond."""
+    low, size): the first key (high, low) of every shard but the first."""
     total = keys.agg(F.sum("size")).first()[0] or 0
     if not total:
         return []
     goals = [total * i / shards for i in range(1, shards)]
-    allowed = tolerance * total / shards
+    allowed, whole_text = tolerance * total / shards, WHOLE_TEXT * total / shards
     digits = [_key_bits(F.col("high"), F.col("low"), s).alias(f"d{i}") for i, s in enumerate(_round_starts())]
     keys = keys.select("size", *digits)
     # The stretch that holds each open boundary, and the bytes below it.
@@ -77,7 +87,8 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple
                     break
                 at += size
             before, after = goals[goal] - at, at + size - goals[goal]
-            last = rows == 1 or depth + 1 == len(digits)
+            one_text = _round_starts()[depth] + ROUND_BITS >= 64
+            last = rows == 1 or depth + 1 == len(digits) or one_text and size <= whole_text
             if before <= allowed or (last and before <= after):
                 found[goal] = (*stretch, digit)
             elif after <= allowed or last:
@@ -87,15 +98,12 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple
                 open_in[goal] = (*stretch, digit)
                 continue
             del open_in[goal]
-    return [found[g] for g in sorted(found)]
+    return [_first_key(found[g]) for g in sorted(found)]
 
 
-def _beyond(splitter: tuple[int, ...], digits: list[Column]) -> Column:
-    """Whether a row's leading digits are at or above a splitter."""
-    past = F.lit(True)
-    for digit, value in reversed(list(zip(digits, splitter, strict=False))):
-        past = (digit > value) | ((digit == value) & past)
-    return past
+def _beyond(splitter: tuple[int, int], high: Column, low: Column) -> Column:
+    """Whether a row's key is at or above a splitter."""
+    return (high > splitter[0]) | ((high == splitter[0]) & (low >= splitter[1]))
 
 
 def shard_by_bytes(
@@ -111,7 +119,7 @@ def shard_by_bytes(
     text, low = F.col(text_column), F.coalesce(F.col(id_column).cast("long"), F.lit(0))
     key = F.struct(
         F.coalesce(F.xxhash64(text), F.lit(0)).alias("high"),
-        low.bitwiseXOR(F.lit(-(1 << 63))).alias("low"),  # negative ids come first
+        low.alias("low"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(ROW_BYTES)).cast("long").alias("size"),
     )
     keyed = documents.withColumn(name, key)
@@ -119,8 +127,7 @@ def shard_by_bytes(
     splitters = find_splitters(keys, shards, tolerance)
 
     high, low = F.col(f"`{name}`.high"), F.col(f"`{name}`.low")
-    digits = [_key_bits(high, low, start) for start in _round_starts()]
-    shard = reduce(Column.__add__, (_beyond(s, digits).cast("int") for s in splitters), F.lit(0))
+    shard = reduce(Column.__add__, (_beyond(s, high, low).cast("int") for s in splitters), F.lit(0))
     stretches = keys.count() // STRETCH_ROWS + 1
     stretch = F.pmod(F.xxhash64(high, low), F.lit(stretches))
     placed = keyed.withColumn(
