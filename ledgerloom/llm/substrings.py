@@ -37,6 +37,8 @@ ANCHOR_WORDS = 5
 # Text that travels as one block, and words of the corpus for each shard.
 BLOCK_BYTES = 8 << 20
 SHARD_WORDS = 4_000_000
+# Patterns searched at a time.
+SEARCHED = 1 << 13
 
 
 def _packed(data: bytes) -> bytes:
@@ -176,6 +178,10 @@ def shared_anchors(blocks: DataFrame, shards: int) -> DataFrame:
     return sent.groupBy("shard").applyInArrow(compare, "block long, anchors binary")
 
 
+# The bits of a machine word below each bit.
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 class FmIndex:
     """An FM-index over word numbers from 1; each 0 ends a text."""
 
@@ -196,7 +202,7 @@ class FmIndex:
             rank[self.suffixes] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
             reach *= 2
         transform = symbols[self.suffixes - 1]
-        self.before = np.cumsum(np.append(0, np.bincount(symbols)))  # smaller symbols
+        self.before = np.cumsum(np.append(0, np.bincount(symbols)), dtype=np.int32)  # smaller symbols
         self.levels = int(symbols.max()).bit_length()
         self.planes, self.ranks, self.zeros = [], [], []
         for level in reversed(range(self.levels)):
@@ -204,16 +210,17 @@ class FmIndex:
             plane = np.zeros(n // 64 + 1, np.uint64)
             plane.view(np.uint8)[: -(-n // 8)] = np.packbits(bits, bitorder="little")
             self.planes.append(plane)
-            self.ranks.append(np.append(0, np.cumsum(np.bitwise_count(plane), dtype=np.int64)))
+            self.ranks.append(np.append(0, np.cumsum(np.bitwise_count(plane))).astype(np.int32))
             self.zeros.append(n - int(bits.sum()))
             transform = np.concatenate([transform[~bits], transform[bits]])
-        self.origin = self._follow(np.arange(len(self.before) - 1), np.zeros(len(self.before) - 1, np.int64))
+        self.origin = self._follow(np.arange(len(self.before) - 1, dtype=np.int32), np.zeros(len(self.before) - 1, np.int32))
 
     def _follow(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where places of the transform lead in the wavelet matrix."""
         for level, (plane, ranks, zeros) in enumerate(zip(self.planes, self.ranks, self.zeros, strict=True)):
-            word, bit = places >> 6, (places & 63).astype(np.uint64)
-            ones = ranks[word] + np.bitwise_count(plane[word] & ((np.uint64(1) << bit) - np.uint64(1)))
+            word = places >> 6
+            below = plane[word] & _BELOW[places & 63]
+            ones = ranks[word] + np.bitwise_count(below)
             one = symbols >> (self.levels - 1 - level) & 1 == 1
             places = np.where(one, zeros + ones, places - ones)
         return places
@@ -221,13 +228,15 @@ class FmIndex:
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The interval of suffixes that begin with each row of ``patterns``,
         found backwards from the last word."""
-        low = self.before[patterns[:, -1]]
-        high = self.before[patterns[:, -1] + 1]
-        for column in reversed(range(patterns.shape[1] - 1)):
-            symbol = patterns[:, column]
-            start = self.before[symbol] - self.origin[symbol]
-            low, high = start + self._follow(symbol, low), start + self._follow(symbol, high)
-        return low, high
+        bounds = np.empty((2, len(patterns)), np.int32)
+        for at in range(0, len(patterns), SEARCHED):  # few enough to stay in a core's cache
+            columns = np.ascontiguousarray(patterns[at : at + SEARCHED].T)
+            places = np.concatenate([self.before[columns[-1]], self.before[columns[-1] + 1]])
+            for symbol in columns[-2::-1]:
+                start = self.before[symbol] - self.origin[symbol]
+                places = np.tile(start, 2) + self._follow(np.tile(symbol, 2), places)
+            bounds[:, at : at + SEARCHED] = places.reshape(2, -1)
+        return bounds[0], bounds[1]
 
 
 def first_holders(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -244,7 +253,7 @@ def first_holders(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.n
     index = FmIndex(symbols, int(sizes.max()) + 1)
     at = np.arange(len(symbols))
     starts = at[ends[text_of] - at >= WINDOW_WORDS]
-    low, high = index.search(symbols[starts[:, None] + np.arange(WINDOW_WORDS)])
+    low, high = index.search(symbols.astype(np.int32)[starts[:, None] + np.arange(WINDOW_WORDS)])
     # The intervals of different windows don't overlap.
     lows, which = np.unique(low, return_inverse=True)
     highs = np.zeros(len(lows), np.int64)
