@@ -17,7 +17,6 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -28,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from ledgerloom.llm.words import slices
+
 # The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The characters that \s stands for in the split pattern.
@@ -74,8 +75,8 @@ class _Encoder:
         self._split = regex.compile(pattern).findall
         self._known: dict[str, bytes] = {}  # ids as 32-bit integers
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [_CHUNKS.findall(text) for text in texts]
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        cut = [_CHUNKS.findall(text or "") for text in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
         self._learn(list(set().union(*cut).difference(self._known)))
@@ -101,18 +102,6 @@ def _encoder(model: bytes, pattern: str) -> _Encoder:
     return _Encoder(model, pattern)
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, about SLICE_CHARACTERS at a time."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text.as_py() or "")
-        size += len(held[-1])
-        if size >= SLICE_CHARACTERS:
-            yield held
-            held, size = [], 0
-    yield held
-
-
 @lru_cache(maxsize=2)
 def _pieces(model: bytes) -> list[bytes]:
     processor = SentencePieceProcessor(model_proto=model)
@@ -132,7 +121,7 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             encoder = _encoder(model.value, pattern)
-            ids = [x for held in _slices(texts) for x in encoder.encode(held)]
+            ids = [x for held in slices(texts, SLICE_CHARACTERS) for x in encoder.encode(held)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import hash_words, words_of
+from ledgerloom.llm.words import hash_words, slices, words_of
 from ledgerloom.session import materialise, new_work_folder
 
 FILTER_BITS = 1 << 29
@@ -39,6 +39,8 @@ SMOOTHING = 0.1
 PRIOR = 2.0
 # Hashes that a counting task gathers before it hands their counts on.
 HELD = 1 << 22
+# Text scored at a time.
+SCORED_BYTES = 1 << 20
 # Tokens for each part of the filter; every part is built on its own.
 PART_TOKENS = 1 << 19
 # Stands for the end of a text.
@@ -56,17 +58,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """One hash for each token with the one before it; the first follows END."""
-    return _mixed(np.append(END, tokens[:-1]) * _FIRST + tokens)
+def pairs_of(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One hash for each token with the one before it."""
+    return _mixed(previous * _FIRST + tokens)
 
 
 def _places(pairs: np.ndarray, level: int, bits: int, parts: int) -> list[np.ndarray]:
-    """The filter bits of pairs at a level, all within the pair's part."""
-    size = np.uint64(bits // parts)
-    start = _part_of(pairs, parts) * size
+    """The filter bits of pairs at a level.  All levels of a pair lie in one
+    line of 512 bits, so a pair costs one access to memory."""
+    lines = np.uint64(bits // parts // 512)
+    line = (_part_of(pairs, parts) * lines + _mixed(pairs) % lines) << np.uint64(9)
     mixed = _mixed(pairs + np.uint64(level * int(_FIRST) % (1 << 64)))
-    return [start + (mixed >> np.uint64(16 * probe)) % size for probe in range(PROBES)]
+    return [line + ((mixed >> np.uint64(9 * probe)) & np.uint64(511)) for probe in range(PROBES)]
 
 
 def _part_of(pairs: np.ndarray, parts: int) -> np.ndarray:
@@ -98,29 +101,35 @@ class LanguageModel:
             levels[left] = level
         return np.where(levels > 0, self.base_count * 2.0 ** (levels - 1), 0)
 
-    def score(self, text: bytes | None) -> dict:
-        """The log10 probability of a text, the sums of its common words for
+    def score(self, texts: list[bytes | None]) -> pa.StructArray:
+        """For each text its log10 probability, the sum of its common words for
         the base score, and its other words."""
-        tokens = tokens_of(text)
-        place = np.searchsorted(self.common, tokens)
+        each = [tokens_of(text) for text in texts]
+        tokens, ends = np.concatenate(each), np.cumsum([len(t) for t in each])
+        starts = np.append(0, ends[:-1])
+        words, where = np.unique(tokens, return_inverse=True)
+        place = np.searchsorted(self.common, words)
         place[place == len(self.common)] = 0
-        known = self.common[place] == tokens if len(self.common) else np.zeros(len(tokens), bool)
-        counts = self.counts[place[known]]
-        total = self.tokens + SMOOTHING * (self.distinct + 1)
+        known = self.common[place] == words if len(self.common) else np.zeros(len(words), bool)
         rare = (self.tokens - self.counts.sum()) / max(1, self.distinct - len(self.common))
-        count = np.full(len(tokens), float(rare))
-        count[known] = counts
+        count = np.full(len(words), float(rare))
+        count[known] = self.counts[place[known]]
+        known, count = known[where], count[where]
+        total = self.tokens + SMOOTHING * (self.distinct + 1)
         own = (count + SMOOTHING) / total
-        before = np.append(float(self.counts[self.common == END].sum()), count[:-1])
-        pairs = self.pair_counts(pairs_of(tokens))
+        previous, before = np.append(END, tokens[:-1]), np.append(0.0, count[:-1])
+        previous[starts], before[starts] = END, self.counts[self.common == END].sum()
+        pairs = self.pair_counts(pairs_of(previous, tokens))
         after = (pairs + PRIOR * own) / (np.maximum(before, pairs) + PRIOR)
-        return {
-            "n_tokens": len(tokens),
-            "score": float(np.log10(after).sum()),
-            "n_common": len(counts),
-            "common_score": float(np.log10((counts + SMOOTHING) / total).sum()),
-            "others": tokens[~known].view(np.int64),
+        others = np.append(0, np.cumsum(np.add.reduceat(~known, starts, dtype=np.int32)))
+        columns = {
+            "n_tokens": ends - starts,
+            "score": np.add.reduceat(np.log10(after), starts),
+            "n_common": np.add.reduceat(known, starts, dtype=np.int64),
+            "common_score": np.add.reduceat(np.where(known, np.log10(own), 0.0), starts),
+            "others": pa.ListArray.from_arrays(others.astype(np.int32), tokens[~known].view(np.int64)),
         }
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
 def _counted(
@@ -181,7 +190,7 @@ def build_filter(texts: DataFrame, parts: int, base_count: float) -> np.ndarray:
         packed = np.packbits(found, bitorder="little").tobytes()
         return pa.table({"part": pa.array([key[0].as_py()]), "bits": pa.array([packed], pa.binary())})
 
-    blobs = texts.mapInArrow(_counted(pairs_of, rows), "part long, pairs binary, counts binary")
+    blobs = texts.mapInArrow(_counted(lambda tokens: pairs_of(np.append(END, tokens[:-1]), tokens), rows), "part long, pairs binary, counts binary")
     filled = blobs.groupBy("part").applyInArrow(fill, "part long, bits binary").toArrow()
     whole = np.zeros((parts, size // 8), np.uint8)
     for part, bits in zip(filled["part"].to_pylist(), filled["bits"], strict=True):
@@ -211,11 +220,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, words: DataFrame) ->
 
     @F.arrow_udf(kind)
     def score(texts: pa.Array) -> pa.Array:
-        rows = [shared.value.score(t.as_py()) for t in texts]
-        kinds = {"n_tokens": pa.int64(), "score": pa.float64(), "n_common": pa.int64(), "common_score": pa.float64()}
-        columns = [pa.array([r[k] for r in rows], t) for k, t in kinds.items()]
-        others = pa.array([r["others"] for r in rows], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([*columns, others], [*kinds, "others"])
+        return pa.concat_arrays([shared.value.score(held) for held in slices(texts, SCORED_BYTES)])
 
     scored = documents.select("doc_id", score(F.col("text").cast("binary")).alias("s"))
     scored = scored.select("doc_id", "s.*", F.monotonically_increasing_id().alias("row"))

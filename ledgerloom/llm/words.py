@@ -6,7 +6,10 @@ bounded by the longest document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
@@ -52,6 +55,19 @@ def sliding(fold: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def slices(values: pa.Array, size: int) -> Iterator[list]:
+    """The texts of an Arrow array in order, about ``size`` characters at a time."""
+    held, length = [], 0
+    for value in values:
+        held.append(value.as_py())
+        length += len(held[-1] or "")
+        if length >= size:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
