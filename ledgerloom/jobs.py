@@ -3,9 +3,9 @@
 Each job takes a session and the folder holding ``arrivals``,
 ``book_files``, ``book_lines``, ``record_layouts``, ``run_outcomes``,
 ``spine_headers`` and ``spine_entries`` as Parquet, and returns a DataFrame.
-Jobs that write (ingest, upserts, outcomes, export, stream) work on a fresh
-copy of the stored tables in a new folder under the session's checkpoint
-folder, never on the inputs, and return what they wrote, read back.
+Jobs that write (ingest, upserts, outcomes, export, stream) read the stored
+tables in place and write to a new folder under the session's checkpoint
+folder, never to the inputs; they return the stored tables as they then are.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import audits, checks, classify, joins, parse, registry
 from ledgerloom.operators.profile import file_facts, profile_files as _profile_files
 from ledgerloom.plans import reports
-from ledgerloom.plans.ingest import IngestSettings, ingest, new_store_from, profile_pairs
+from ledgerloom.plans.ingest import IngestSettings, ingest, profile_pairs
 from ledgerloom.schemas import PARSED_ENTRY_COLUMNS
 from ledgerloom.session import new_work_folder
 from ledgerloom.sinks import jdbc
+from ledgerloom.sinks.store import SpineStore
 from ledgerloom.sources import spine
 from ledgerloom.sources.arrivals import read_arrivals as _read_arrivals
 from ledgerloom.sources.records import (
@@ -71,6 +72,11 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     return _scan_records(_normal(spark, folder), t.book_files, t.book_lines)
 
 
+def read_spine_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored headers of every registered arrival."""
+    return spine.read_spine_headers(spark, f"{folder.rstrip('/')}/spine_headers.parquet", _normal(spark, folder))
+
+
 def read_spine(spark: SparkSession, folder: str) -> DataFrame:
     ids = read_table(spark, folder, "spine_headers").select("arrival_id").distinct()
     return spine.read_spine_entries(spark, f"{folder.rstrip('/')}/spine_entries.parquet", ids)
@@ -305,8 +311,8 @@ def diff_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def diff_ingests(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted entries computed scattered over many partitions with
-    numbering blocks of 1 KiB (a few lines each), against one partition with
-    one block per file."""
+    numbering blocks of 1 KiB (a few lines each), against few partitions with
+    blocks of the usual size."""
     t = BookTables.read(spark, folder)
     pairs = _normal(spark, folder)
 
@@ -317,15 +323,15 @@ def diff_ingests(spark: SparkSession, folder: str) -> DataFrame:
         return joins.keep_accepted(entries, verdicts).select(*PARSED_ENTRY_COLUMNS)
 
     scattered = accepted_entries(t.book_lines.repartition(64), 1024)
-    single = accepted_entries(t.book_lines.coalesce(1), 1 << 40)
-    return joins.diff_rows(scattered, single).select("side", *PARSED_ENTRY_COLUMNS)
+    gathered = accepted_entries(t.book_lines.repartition(7, "path", "byte_offset"), DEFAULT_BLOCK_BYTES)
+    return joins.diff_rows(scattered, gathered).select("side", *PARSED_ENTRY_COLUMNS)
 
 
 # -- the ingest and what it leaves -------------------------------------------
 def _run(spark: SparkSession, folder: str, settings: IngestSettings | None = None):
     t = BookTables.read(spark, folder)
     work = new_work_folder(spark, "ingest")
-    store = new_store_from(spark, f"{work}/store", t.run_outcomes, t.spine_headers, t.spine_entries)
+    store = SpineStore(spark, f"{work}/store", t.spine_headers, t.spine_entries, t.run_outcomes)
     run = ingest(spark, store, t.arrivals, t.book_files, t.book_lines, f"{work}/run", settings)
     return t, store, run
 
@@ -390,7 +396,7 @@ def ingest_books_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The registry read as a stream, ingested batch by batch."""
     t = BookTables.read(spark, folder)
     work = new_work_folder(spark, "stream")
-    store = new_store_from(spark, f"{work}/store", t.run_outcomes, t.spine_headers, t.spine_entries)
+    store = SpineStore(spark, f"{work}/store", t.spine_headers, t.spine_entries, t.run_outcomes)
     registry = f"{folder.rstrip('/')}/arrival[s].parquet"
     query = start_ingest_stream(spark, registry, store, t.book_files, t.book_lines, f"{work}/stream")
     query.awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.names import default_attempt, normal_arrival_id
 from ledgerloom.operators.checks import ACCEPTED, FATAL
+from ledgerloom.session import keep_keys
 
 COMPLETED_VERDICTS = (ACCEPTED, FATAL)
 
@@ -82,7 +83,8 @@ def verdicts_by_day(run_outcomes: DataFrame) -> DataFrame:
 def orphan_files(book_files: DataFrame, book_lines: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Listed files that no arrival row names, with sizes and record counts."""
     orphans = book_files.join(arrivals.select("path").distinct(), "path", "left_anti")
-    records = book_lines.groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    lines = keep_keys(book_lines.select("path"), orphans, "path")
+    records = lines.groupBy("path").agg(F.count(F.lit(1)).alias("records"))
     return orphans.join(records, "path", "left").select(
         "path",
         "size_bytes",

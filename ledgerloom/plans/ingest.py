@@ -140,10 +140,8 @@ def ingest(
     new_headers = parse_headers(accepted).select(*PARSED_HEADER_COLUMNS)
 
     # Entries, then headers, then the outcome that marks completion.
-    store.upsert_entries(
-        new_entries.drop("attempt"), now, f"{work}/staged_entries", accepted.select("arrival_id")
-    )
-    store.upsert_headers(new_headers.drop("attempt"), now, f"{work}/staged_headers")
+    store.upsert_entries(new_entries.drop("attempt"), now, accepted.select("arrival_id"))
+    store.upsert_headers(new_headers.drop("attempt"), now)
     store.append_outcomes(outcome_rows(verdicts, store.outcomes(), now))
     return IngestRun(verdicts, judged, new_entries, new_headers, quarantine, now)
 
@@ -168,8 +166,3 @@ def outcome_rows(verdicts: DataFrame, recorded: DataFrame, now: datetime) -> Dat
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(now).cast("timestamp").alias("decided_at"),
     )
-
-
-def new_store_from(spark: SparkSession, root: str, run_outcomes: DataFrame,
-                   spine_headers: DataFrame, spine_entries: DataFrame) -> SpineStore:
-    return SpineStore.create(spark, root, spine_headers, spine_entries, run_outcomes)

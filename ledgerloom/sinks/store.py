@@ -2,251 +2,140 @@
 
 Layout under ``root``::
 
-    tx_entry/arrival_id=<id>/...      one partition per arrival
-    tx_header/arrival_prefix=<x>/...  headers, by the id's first character
-    outcomes/...                      append-only verdict log
-
-    entry_arrivals/...                ids of the arrivals that have entries
-
-An upsert reads only the partitions of the arrivals it touches, merges them
-with the new rows, stages the result in the run's work folder and then
-overwrites exactly those partitions (dynamic partition overwrite).  Other
-arrivals are neither read nor written, and nothing is ever deleted.  The
-small ``entry_arrivals`` list lets an upsert open the touched partitions
-by path instead of listing the whole table, whose folder count grows with
-every delivered file.
+    entries/run=<n>/...   entry rows written by one upsert
+    headers/run=<n>/...   header rows written by one upsert
+    entries_listed/...    which run holds an arrival's entries
+    headers_listed/...    which run holds an arrival's header
+    outcomes/...          append-only verdict log
+
+An upsert writes all rows of the arrivals it touches into a folder of its own
+and, as its last step, lists those arrivals.  Readers take an arrival's rows
+from the run listed last, so rows of an upsert that was stopped are never seen,
+and nothing stored is overwritten, moved or deleted.  Tables that existed before
+are read in place as the rows of arrivals that no run has listed.
 """
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from ledgerloom.operators.merge import (
-    merge_entries,
-    merge_headers,
-    new_entries_stamped,
-    new_headers_stamped,
-)
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ledgerloom.operators.merge import merge_entries, merge_headers, new_entries_stamped
 from ledgerloom.schemas import RUN_OUTCOMES, TX_ENTRY, TX_HEADER
-from ledgerloom.session import broadcast_if_small
+from ledgerloom.session import broadcast_if_small, keep_keys
 
-# Stored rows per written file when a large arrival is spread over tasks.
+# Entries of an arrival that are written by one task.
 ROWS_PER_FILE_BLOCK = 250_000
-# Up to this many touched arrivals are read by their partition folders.
-PARTITION_READ_LIMIT = 20_000
-PREFIX = "arrival_prefix"
-STORED_HEADER = StructType(TX_HEADER.fields + [StructField(PREFIX, StringType(), True)])
-
-
-def _prefix(col: str = "arrival_id"):
-    """Header bucket: the id's first character (16 buckets for UUIDs).  One
-    header row per file is small, so few buckets keep the file count low;
-    a run rewrites the buckets its arrivals fall in."""
-    return F.substring(F.col(col), 1, 1)
+LISTING = "arrival_id string, run long"
 
 
 class SpineStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """A store at ``root`` over the tables that existed before it, if any."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        headers: DataFrame | None = None,
+        entries: DataFrame | None = None,
+        outcomes: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._before = {
+            "headers": self._shaped(headers, TX_HEADER),
+            "entries": self._shaped(entries, TX_ENTRY),
+            "outcomes": self._shaped(outcomes, RUN_OUTCOMES),
+        }
 
-    @property
-    def entries_path(self) -> str:
-        return f"{self.root}/tx_entry"
-
-    @property
-    def headers_path(self) -> str:
-        return f"{self.root}/tx_header"
-
-    @property
-    def outcomes_path(self) -> str:
-        return f"{self.root}/outcomes"
-
-    @property
-    def catalog_path(self) -> str:
-        """Ids of the arrivals that have an entry partition."""
-        return f"{self.root}/entry_arrivals"
+    def _shaped(self, table: DataFrame | None, schema: StructType) -> DataFrame:
+        if table is None:
+            return self.spark.createDataFrame([], schema)
+        return table.select(*schema.fieldNames())
 
     # -- reading -----------------------------------------------------------
-    def entries(self) -> DataFrame:
-        return self.spark.read.schema(TX_ENTRY).parquet(self.entries_path).select(
-            *[f.name for f in TX_ENTRY.fields]
-        )
-
-    def headers(self) -> DataFrame:
-        return (
-            self.spark.read.schema(STORED_HEADER).parquet(self.headers_path)
-            .select(*[f.name for f in TX_HEADER.fields])
-        )
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        """A folder of the store; empty while nothing has been written there."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+
+    def _rows(self, name: str, schema: StructType, of: DataFrame | None = None) -> DataFrame:
+        """Current rows of all arrivals, or of those in ``of`` (arrival_id)."""
+        before = self._before[name]
+        listed = self._read(f"{name}_listed", LISTING)
+        written = self._read(name, StructType([*schema.fields, StructField("run", LongType())]))
+        if of is not None:
+            before, listed, written = (keep_keys(t, of, "arrival_id") for t in (before, listed, written))
+        latest = listed.groupBy("arrival_id").agg(F.max("run").alias("run"))
+        # Rows that an earlier table holds twice count once.
+        before = before.join(latest, "arrival_id", "left_anti").dropDuplicates(["arrival_id", "id"])
+        current = written.join(latest, ["arrival_id", "run"], "left_semi")
+        return before.unionByName(current.select(*schema.fieldNames()))
+
+    def entries(self, of: DataFrame | None = None) -> DataFrame:
+        return self._rows("entries", TX_ENTRY, of)
+
+    def headers(self, of: DataFrame | None = None) -> DataFrame:
+        return self._rows("headers", TX_HEADER, of)
 
     def outcomes(self) -> DataFrame:
-        return self.spark.read.schema(RUN_OUTCOMES).parquet(self.outcomes_path)
-
-    def catalog(self) -> DataFrame:
-        return self.spark.read.schema("arrival_id string").parquet(self.catalog_path)
-
-    # -- creating ----------------------------------------------------------
-    @classmethod
-    def create(
-        cls,
-        spark: SparkSession,
-        root: str,
-        headers: DataFrame,
-        entries: DataFrame,
-        outcomes: DataFrame,
-    ) -> "SpineStore":
-        """Lay out a new store from existing tables; exact copies written
-        twice in the source are stored once."""
-        store = cls(spark, root)
-        rows = entries.select(*[f.name for f in TX_ENTRY.fields])
-        store._write_entries(rows, "errorifexists", drop_copies=True)
-        store.catalog_entries(rows.select("arrival_id").distinct())
-        store._write_headers(headers.select(*[f.name for f in TX_HEADER.fields]).distinct(), "errorifexists")
-        outcomes.select(*[f.name for f in RUN_OUTCOMES.fields]).write.mode("errorifexists").parquet(
-            store.outcomes_path
-        )
-        return store
-
-    def catalog_entries(self, arrival_ids: DataFrame) -> None:
-        arrival_ids.select("arrival_id").distinct().coalesce(1).write.mode("append").parquet(
-            self.catalog_path
-        )
-
-    def _write_entries(self, df: DataFrame, mode: str, drop_copies: bool = False) -> None:
-        """Write entry rows into their arrival partitions.
-
-        Each arrival's rows are first gathered, in blocks of
-        ``ROWS_PER_FILE_BLOCK`` sequences spread over tasks, so a partition
-        gets one file per block instead of one per task.  With
-        ``drop_copies``, rows written twice (same id, hence same arrival and
-        sequence) are stored once, using that same shuffle.
-        """
-        spread = F.floor(F.col("sequence") / F.lit(ROWS_PER_FILE_BLOCK))
-        df = df.withColumn("_spread", spread).repartition("arrival_id", "_spread")
-        if drop_copies:
-            df = df.dropDuplicates(["arrival_id", "_spread", "id"])
-        (
-            df.drop("_spread")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_id")
-            .parquet(self.entries_path)
-        )
-
-    def _write_headers(self, df: DataFrame, mode: str) -> None:
-        (
-            df.withColumn(PREFIX, _prefix())
-            .repartition(PREFIX)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PREFIX)
-            .parquet(self.headers_path)
-        )
-
-    # -- upserts -------------------------------------------------------------
-    def _catalog_utils(self):
-        return self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-
-    def _partition_paths(self, base: str, column: str, values: list[str]) -> list[str]:
-        """Folder of each partition value, escaped the way Spark names them."""
-        utils = self._catalog_utils()
-        return [f"{base}/{column}={utils.escapePathName(v)}" for v in values]
-
-    def stored_arrivals(self, arrival_ids: DataFrame) -> DataFrame:
-        """The given arrivals that already have an entry partition."""
-        ids = arrival_ids.select("arrival_id").distinct()
-        return ids.join(self.catalog().distinct(), "arrival_id", "left_semi")
-
-    def stored_entries_of(self, existing: list[str] | DataFrame) -> DataFrame:
-        """Stored entries of arrivals known to have a partition.
-
-        A list of ids is read by its partition folders, so the table is
-        never listed as a whole; a frame of ids (too many to list) falls
-        back to one scan of the table with the ids as a broadcast semi join
-        (dynamic partition pruning).
-        """
-        if isinstance(existing, DataFrame):
-            return self.entries().join(broadcast_if_small(existing), "arrival_id", "left_semi")
-        if not existing:
-            return self.spark.createDataFrame([], TX_ENTRY)
-        paths = self._partition_paths(self.entries_path, "arrival_id", existing)
-        return (
-            self.spark.read.schema(TX_ENTRY).option("basePath", self.entries_path).parquet(*paths)
-            .select(*[f.name for f in TX_ENTRY.fields])
-        )
-
-    def upsert_entries(
-        self, new: DataFrame, now: datetime, staging: str, touched: DataFrame | None = None
-    ) -> None:
+        return self._before["outcomes"].unionByName(self._read("outcomes", RUN_OUTCOMES))
+
+    # -- writing -------------------------------------------------------------
+    def _write(self, name: str, rows: DataFrame) -> int:
+        """Write the rows of one run; they are not seen until they are listed."""
+        run = time.time_ns()
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{name}/run={run}")
+        return run
+
+    def _list(self, name: str, run: int) -> None:
+        """Make the rows of a run the current ones of their arrivals."""
+        written = self.spark.read.parquet(f"{self.root}/{name}/run={run}")
+        listed = written.select("arrival_id").distinct().withColumn("run", F.lit(run))
+        listed.write.mode("append").parquet(f"{self.root}/{name}_listed")
+
+    def write_entries(self, new: DataFrame, now: datetime, touched: DataFrame | None = None) -> int | None:
+        """The first step of ``upsert_entries``; returns the run to list."""
+        if touched is None:
+            touched = new.select("arrival_id").distinct()
+        if touched.isEmpty():
+            return None
+        stored = self.entries(touched)
+        # One short row for each arrival that is delivered again.
+        known = broadcast_if_small(stored.select("arrival_id").distinct())
+        rows = new_entries_stamped(new.join(known, "arrival_id", "left_anti"), now)
+        rows = rows.unionByName(merge_entries(stored, new.join(known, "arrival_id", "left_semi"), now))
+        spread = F.floor(F.col("sequence") / ROWS_PER_FILE_BLOCK)
+        rows = rows.repartition("arrival_id", spread).sortWithinPartitions("arrival_id", "sequence")
+        return self._write("entries", rows)
+
+    def upsert_entries(self, new: DataFrame, now: datetime, touched: DataFrame | None = None) -> None:
         """Merge ``new`` entries on (arrival_id, sequence) and store them.
 
-        ``new`` must be deterministic (computed from written tables).
-        Arrivals without stored entries are written straight into their
-        new partitions.  Arrivals with stored entries are merged: their
-        partitions are read by path, merged with the new rows, staged in
-        ``staging`` and then overwritten.  Other partitions are untouched.
-        ``touched``, a small written table of the arrival ids in ``new``,
-        spares recomputing ``new`` to find them.
+        ``new`` must be deterministic (computed from written tables).  Rows of
+        arrivals without stored entries need no merge.  ``touched``, a small
+        written table of the arrival ids in ``new``, spares recomputing ``new``
+        to find them.
         """
-        if touched is None:
-            touched = new.select("arrival_id").distinct()
-        if touched.limit(1).count() == 0:
-            return
-        existing_ids = self.stored_arrivals(touched)
-        few = existing_ids.limit(PARTITION_READ_LIMIT + 1).collect()
-        existing: list[str] | DataFrame = [r["arrival_id"] for r in few]
-        if len(few) > PARTITION_READ_LIMIT:
-            existing = existing_ids
-        marks = broadcast_if_small(existing_ids)
-        fresh = new.join(marks, "arrival_id", "left_anti")
-        self._write_entries(new_entries_stamped(fresh, now), "overwrite")
-        if few:
-            again = new.join(marks, "arrival_id", "left_semi")
-            merged = merge_entries(self.stored_entries_of(existing), again, now)
-            # Staged first: the overwrite must not read the partitions it replaces.
-            merged.write.mode("errorifexists").parquet(staging)
-            self._write_entries(self.spark.read.schema(TX_ENTRY).parquet(staging), "overwrite")
-        written = new.select("arrival_id").distinct()
-        self.catalog_entries(written.join(marks, "arrival_id", "left_anti"))
-
-    def upsert_headers(self, new: DataFrame, now: datetime, staging: str) -> None:
-        """Merge ``new`` headers on arrival_id; rewrites touched buckets only."""
-        prefixes = [r[PREFIX] for r in new.select(_prefix().alias(PREFIX)).distinct().collect()]
-        if not prefixes:
-            return
-        present = set(self._listed_values(self.headers_path, PREFIX))
-        paths = self._partition_paths(self.headers_path, PREFIX, [p for p in prefixes if p in present])
-        if paths:
-            stored = (
-                self.spark.read.schema(STORED_HEADER).option("basePath", self.headers_path)
-                .parquet(*paths).select(*[f.name for f in TX_HEADER.fields])
-            )
-            merged = merge_headers(stored, new, now)
-        else:
-            merged = new_headers_stamped(new, now)
-        merged.write.mode("errorifexists").parquet(staging)
-        self._write_headers(self.spark.read.schema(TX_HEADER).parquet(staging), "overwrite")
-
-    def _listed_values(self, base: str, column: str) -> list[str]:
-        """Values of the first-level partition folders under ``base``."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(base)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(column + "="):
-                out.append(self._catalog_utils().unescapePathName(name[len(column) + 1:]))
-        return out
+        run = self.write_entries(new, now, touched)
+        if run is not None:
+            self._list("entries", run)
+
+    def write_headers(self, new: DataFrame, now: datetime) -> int:
+        """The first step of ``upsert_headers``; returns the run to list."""
+        merged = merge_headers(self.headers(new.select("arrival_id")), new, now)
+        return self._write("headers", merged.sort("arrival_id"))
+
+    def upsert_headers(self, new: DataFrame, now: datetime) -> None:
+        """Merge ``new`` headers on arrival_id and store them."""
+        self._list("headers", self.write_headers(new, now))
 
     def append_outcomes(self, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in RUN_OUTCOMES.fields]).write.mode("append").parquet(
-            self.outcomes_path
-        )
+        rows.select(*RUN_OUTCOMES.fieldNames()).write.mode("append").parquet(f"{self.root}/outcomes")

@@ -1,23 +1,20 @@
-"""Reading stored entries of a set of arrivals."""
+"""Reading stored headers and entries of a set of arrivals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.schemas import TX_ENTRY
+from ledgerloom.schemas import TX_ENTRY, TX_HEADER
 from ledgerloom.session import keep_keys
+from ledgerloom.sources.tables import read_declared
 
 
 def read_spine_entries(spark: SparkSession, path: str, arrival_ids: DataFrame) -> DataFrame:
-    """Stored entry rows of the given arrivals, exact copies kept.
+    """Stored entry rows of the given arrivals, exact copies kept.  A missing
+    column or a changed type fails the read instead of giving NULLs."""
+    return keep_keys(read_declared(spark, path, TX_ENTRY), arrival_ids, "arrival_id")
 
-    The declared schema is always used: a missing column or a changed type
-    fails the read instead of giving NULLs.
-    """
-    entries = spark.read.schema(TX_ENTRY).parquet(path)
-    missing = set(TX_ENTRY.fieldNames()) - set(
-        spark.read.parquet(path).schema.fieldNames()
-    )
-    if missing:
-        raise ValueError(f"stored entries lack columns: {sorted(missing)}")
-    return keep_keys(entries, arrival_ids, "arrival_id")
+
+def read_spine_headers(spark: SparkSession, path: str, arrival_ids: DataFrame) -> DataFrame:
+    """Stored header rows of the given arrivals, read in the same way."""
+    return keep_keys(read_declared(spark, path, TX_HEADER), arrival_ids, "arrival_id")

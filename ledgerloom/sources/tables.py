@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import TABLE_SCHEMAS
 
@@ -13,10 +14,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; declared schemas are used when known."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spark.read.parquet(path) if schema is None else read_declared(spark, path, schema)
+
+
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that must have the declared columns with their types.  A
+    missing column or another type is an error; it would read as NULL."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    wrong = [f.name for f in schema.fields if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path}: columns missing or of another type: {wrong}")
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass

@@ -13,7 +13,7 @@ NOW2 = datetime(2026, 9, 2, 8, 0, tzinfo=timezone.utc)
 
 
 def empty_store(spark, root):
-    return SpineStore.create(
+    return SpineStore(
         spark, root, spark.createDataFrame([], TX_HEADER), spark.createDataFrame([], TX_ENTRY),
         spark.createDataFrame([], RUN_OUTCOMES))
 
@@ -92,7 +92,7 @@ def test_stop_after_entries_then_restart_equals_one_run(spark, scratch):
     partial = ingest(spark, stopped, arrivals, files, lines, f"{scratch}/p", now=NOW1)
     # Undo the later writes by rebuilding a store that only has the entries,
     # as a run stopped right after its entry upsert would leave it.
-    resumed = SpineStore.create(
+    resumed = SpineStore(
         spark, f"{scratch}/resumed", spark.createDataFrame([], TX_HEADER), stopped.entries(),
         spark.createDataFrame([], RUN_OUTCOMES))
     ingest(spark, resumed, arrivals, files, lines, f"{scratch}/p2", now=NOW2)
@@ -127,14 +127,14 @@ def test_stored_arrivals_with_unusual_ids_are_merged(spark, scratch):
     stored = spark.createDataFrame(
         [(f"id-{s}", odd_id, s, "01", "E", "E", "C", "", "ZAR", "000000000000100", None, "", "", "", None,
           None, "h", 0, NOW1.replace(tzinfo=None), NOW1.replace(tzinfo=None)) for s in (1, 2)], TX_ENTRY)
-    store = SpineStore.create(spark, f"{scratch}/store", spark.createDataFrame([], TX_HEADER), stored,
+    store = SpineStore(spark, f"{scratch}/store", spark.createDataFrame([], TX_HEADER), stored,
                               spark.createDataFrame([], RUN_OUTCOMES))
     new = spark.createDataFrame(
         [(odd_id, 1, "02", "N", "N", "C", "", "ZAR", "000000000000200", None, "", "", "", None, None, "g")],
         "arrival_id string, sequence int, record_type string, e2e_raw string, e2e string, creditor_account string, "
         "contract_ref string, currency string, amount_raw string, amount decimal(18,2), branch_code string, "
         "debtor_name string, debtor_account string, acc_type_seq string, mandate_ref string, content_hash string")
-    store.upsert_entries(new, NOW2, f"{scratch}/staging")
+    store.upsert_entries(new, NOW2)
     rows = {r["sequence"]: r for r in store.entries().collect()}
     assert sorted(rows) == [1, 2]
     assert rows[1]["record_type"] == "02" and rows[1]["id"] == "id-1"
@@ -160,3 +160,26 @@ def test_upsert_jobs_keep_one_row_per_key(spark, data_dir):
     header_keys = spark.read.parquet(f"{folder}/spine_headers.parquet").select("arrival_id").union(
         accepted.select("arrival_id")).distinct().count()
     assert headers.count() == header_keys == headers.select("arrival_id").distinct().count()
+
+
+def entry_rows(arrival: str, count: int) -> list[tuple]:
+    """Made-up entries without their bookkeeping columns."""
+    return [(arrival, s, "01", "E", "E", "C", "", "ZAR", "000000000000100", None, "", "", "", None, None, "h")
+            for s in range(1, count + 1)]
+
+
+def test_rows_of_a_stopped_upsert_are_not_seen_and_none_are_lost(spark, scratch):
+    schema = ("arrival_id string, sequence int, record_type string, e2e_raw string, e2e string, "
+              "creditor_account string, contract_ref string, currency string, amount_raw string, "
+              "amount decimal(18,2), branch_code string, debtor_name string, debtor_account string, "
+              "acc_type_seq string, mandate_ref string, content_hash string")
+    store = empty_store(spark, f"{scratch}/store")
+    store.upsert_entries(spark.createDataFrame(entry_rows("a", 5) + entry_rows("b", 1), schema), NOW1)
+    before = sorted(store.entries().collect())
+    store.write_entries(spark.createDataFrame(entry_rows("a", 9) + entry_rows("c", 1), schema), NOW2)
+    assert sorted(store.entries().collect()) == before
+    # A shorter delivery keeps the trailing rows and touches no other arrival.
+    store.upsert_entries(spark.createDataFrame(entry_rows("a", 2), schema), NOW2)
+    assert sorted(store.entries().collect()) == before
+    listed = spark.read.parquet(f"{scratch}/store/entries_listed").orderBy("run").collect()
+    assert [r["arrival_id"] for r in listed][-1] == "a" and len(listed) == 3
