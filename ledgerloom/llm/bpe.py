@@ -16,9 +16,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from array import array
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +32,21 @@ from ledgerloom.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The characters that \s stands for in the split pattern.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Cuts a text at places where the split pattern cuts it too: before a run of
-# other characters with its leading space, and around white space.
-_CHUNKS = re.compile(f" ?[^{_SPACE}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Latin letters, which \\p{L} holds too.
+_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+# Cuts a text at places where the split pattern cuts it too: after a Latin word
+# that an ASCII character or nothing follows, before a run of other characters
+# with its leading space, and around white space.
+_CHUNKS = re.compile(
+    rf" ?[{_LATIN}]++(?=[\0-\x7f]|\Z)| ?[^{_SPACE}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 # Chunks whose ids a worker remembers, and characters it encodes at a time.
 REMEMBERED = 300_000
 SLICE_CHARACTERS = 1_000_000
 # Byte b is written as the character U+0100 + b, which no normaliser touches.
-_BYTE_CHARACTERS = {b: 0x100 + b for b in range(256)}
+_FIRST_CHARACTER = 0x100
+# Separates texts while their bytes are mapped; UTF-8 never has this byte.
+_BETWEEN = 0xFF
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -53,6 +59,11 @@ def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
     return [token for _, token in ranked]
 
 
+def _as_characters(data: bytes) -> str:
+    """One character for each byte."""
+    return (np.frombuffer(data, np.uint8) + np.uint32(_FIRST_CHARACTER)).astype("<u4").tobytes().decode("utf-32-le")
+
+
 def serialise_model(vocabulary: list[bytes]) -> bytes:
     """A sentencepiece BPE model whose piece ids are the ranks."""
     model = sentencepiece_model_pb2.ModelProto()
@@ -62,7 +73,7 @@ def serialise_model(vocabulary: list[bytes]) -> bytes:
     model.normalizer_spec.remove_extra_whitespaces = False
     model.normalizer_spec.escape_whitespaces = False
     for rank, token in enumerate(vocabulary):
-        model.pieces.add(piece=token.decode("latin-1").translate(_BYTE_CHARACTERS), score=-float(rank))
+        model.pieces.add(piece=_as_characters(token), score=-float(rank))
     model.pieces.add(piece="<unk>", type=model.SentencePiece.UNKNOWN)
     return model.SerializeToString()
 
@@ -85,16 +96,18 @@ class _Encoder:
 
     def _learn(self, chunks: list[str]) -> None:
         # A word of letters alone, with its space, is one match of the pattern.
-        pre_tokens = [
-            (chunk,) if chunk[chunk[0] == " " :].isalpha() else self._split(chunk) for chunk in chunks
-        ]
-        mapped = [
-            token.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            for token in chain.from_iterable(pre_tokens)
-        ]
-        ids = iter(self._processor.encode(mapped, num_threads=1))
-        for chunk, tokens in zip(chunks, pre_tokens, strict=True):
-            self._known[chunk] = array("i", chain.from_iterable(islice(ids, len(tokens)))).tobytes()
+        words = [chunk for chunk in chunks if chunk.lstrip(" ").isalpha()]
+        others = [chunk for chunk in chunks if not chunk.lstrip(" ").isalpha()]
+        parts = list(map(self._split, others))
+        chunks, pre_tokens = words + others, list(chain(words, *parts))
+        joined = _as_characters(bytes([_BETWEEN]).join(map(str.encode, pre_tokens)))
+        mapped = joined.split(chr(_FIRST_CHARACTER + _BETWEEN)) if chunks else []
+        ids = self._processor.encode(mapped, num_threads=1)
+        data = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+        # Where each pre-token's ids end in ``data``, then each chunk's.
+        ends = np.cumsum([0, *map(len, ids)]) * 4
+        ends = ends[np.cumsum([0, *[1] * len(words), *map(len, parts)])].tolist()
+        self._known.update(zip(chunks, map(data.__getitem__, map(slice, ends, ends[1:])), strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -102,13 +115,27 @@ def _encoder(model: bytes, pattern: str) -> _Encoder:
     return _Encoder(model, pattern)
 
 
+class _Decoder:
+    """The bytes of all pieces in one array, and where each piece begins."""
+
+    def __init__(self, model: bytes):
+        processor = SentencePieceProcessor(model_proto=model)
+        pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size() - 1)]
+        self._starts = np.cumsum([0, *map(len, pieces)])
+        characters = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
+        self._bytes = (characters - _FIRST_CHARACTER).astype(np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        ids = ids.astype(np.uint32)  # a negative id is outside the vocabulary too
+        starts = self._starts[ids]
+        sizes = self._starts[ids + 1] - starts
+        ends = np.cumsum(sizes)
+        return self._bytes[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+
+
 @lru_cache(maxsize=2)
-def _pieces(model: bytes) -> list[bytes]:
-    processor = SentencePieceProcessor(model_proto=model)
-    return [
-        bytes(ord(c) - 0x100 for c in processor.id_to_piece(i))
-        for i in range(processor.get_piece_size() - 1)
-    ]
+def _decoder(model: bytes) -> _Decoder:
+    return _Decoder(model)
 
 
 class ByteBpe:
@@ -127,8 +154,9 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
-            piece = _pieces(model.value).__getitem__
-            return pa.array([b"".join(map(piece, x.as_py() or ())) for x in ids], pa.binary())
+            decoder = _decoder(model.value)
+            rows = (np.empty(0, np.int32) if x.values is None else x.values.to_numpy() for x in ids)
+            return pa.array(map(decoder.decode, rows), pa.binary())
 
         self._encode, self._decode = encode, decode
 
