@@ -18,7 +18,7 @@ from ledgerloom.operators.profile import file_facts, profile_files as _profile_f
 from ledgerloom.plans import reports
 from ledgerloom.plans.ingest import IngestSettings, ingest, profile_pairs
 from ledgerloom.schemas import PARSED_ENTRY_COLUMNS
-from ledgerloom.session import new_work_folder
+from ledgerloom.session import materialise, new_work_folder
 from ledgerloom.sinks import jdbc
 from ledgerloom.sinks.store import SpineStore
 from ledgerloom.sources import spine
@@ -28,6 +28,7 @@ from ledgerloom.sources.records import (
     decoded_records,
     listed_pairs,
     number_records as _number_records,
+    placed_records,
     records_of_pairs,
     scan_records as _scan_records,
 )
@@ -112,7 +113,8 @@ def align_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.parse_counts(_records(spark, folder).where(F.col("record_index") == 0))
+    headers = read_table(spark, folder, "book_lines").where(F.col("byte_offset") == 0)
+    return parse.parse_counts(decoded_records(headers.withColumn("record_index", F.lit(0))))
 
 
 def parse_filenames(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +136,7 @@ def parse_entries(spark: SparkSession, folder: str) -> DataFrame:
 # -- profile and checks ------------------------------------------------------
 def profile_files(spark: SparkSession, folder: str) -> DataFrame:
     book_files = read_table(spark, folder, "book_files")
-    return _profile_files(book_files, file_facts(_records(spark, folder))).select(
+    return _profile_files(book_files, file_facts(read_table(spark, folder, "book_lines"))).select(
         *_PROFILE_COLUMNS
     )
 
@@ -203,12 +205,13 @@ def decide_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_accepted(spark: SparkSession, folder: str) -> DataFrame:
     t = BookTables.read(spark, folder)
     pairs = _normal(spark, folder)
-    records, facts = profile_pairs(pairs, t.book_files, t.book_lines, DEFAULT_BLOCK_BYTES)
-    # The records numbered for the profile are the scanned records too.
-    scanned = records_of_pairs(listed_pairs(pairs, t.book_files), records).select(
+    _, facts = profile_pairs(pairs, t.book_files, t.book_lines, DEFAULT_BLOCK_BYTES)
+    judged = materialise(checks.judge(facts), new_work_folder(spark, "verdicts"))
+    accepted = judged.where(F.col("verdict") == checks.ACCEPTED)
+    scanned = records_of_pairs(listed_pairs(pairs, t.book_files), placed_records(t.book_lines, accepted))
+    return joins.keep_accepted(scanned, judged).select(
         "arrival_id", "attempt", "record_index", "line", "length"
     )
-    return joins.keep_accepted(scanned, checks.decide_verdicts(facts))
 
 
 # -- registry and outcomes ---------------------------------------------------

@@ -195,8 +195,9 @@ def verdict_rules(v1_enabled: bool = False) -> list[tuple[Column, str, Column]]:
     ]
 
 
-def decide_verdicts(facts: DataFrame, v1_enabled: bool = False) -> DataFrame:
-    """Exactly one verdict per pair: the first failing check decides.
+def judge(facts: DataFrame, v1_enabled: bool = False) -> DataFrame:
+    """``facts`` with each pair's verdict and reason: the first failing check
+    decides.
 
     A single projection: the rules become one CASE expression, evaluated
     per pair without any join or shuffle.
@@ -208,6 +209,9 @@ def decide_verdicts(facts: DataFrame, v1_enabled: bool = False) -> DataFrame:
     decision = decision.otherwise(
         F.struct(F.lit(ACCEPTED).alias("verdict"), F.lit(None).cast("string").alias("reason"))
     )
-    return facts.select("arrival_id", "attempt", decision.alias("_d")).select(
-        "arrival_id", "attempt", "_d.verdict", "_d.reason"
-    )
+    return facts.withColumn("_d", decision).select("*", "_d.verdict", "_d.reason").drop("_d")
+
+
+def decide_verdicts(facts: DataFrame, v1_enabled: bool = False) -> DataFrame:
+    """Exactly one verdict per pair."""
+    return judge(facts, v1_enabled).select("arrival_id", "attempt", "verdict", "reason")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.names import client_token
 from ledgerloom.functions.numbers import is_amount_text
-from ledgerloom.functions.text import cut
+from ledgerloom.functions.text import cut, latin1
 from ledgerloom.layouts import DETAIL_LENGTHS, HEADER_LENGTH, V1_LENGTH, detail_field
 
 PROFILE_COLUMNS = (
@@ -23,34 +23,34 @@ PROFILE_COLUMNS = (
 )
 
 
-def file_facts(records: DataFrame) -> DataFrame:
-    """Aggregate numbered, decoded records (path, record_index, line, length)
-    into one row per path.
+def file_facts(lines: DataFrame) -> DataFrame:
+    """Aggregate lines (path, byte_offset, line) into one row per path.
 
-    A single ``groupBy(path)`` whose partial aggregation runs before the
-    shuffle, so only a few values per file and task cross the network.
+    A header is the line at offset 0, so no record needs a number here.  The
+    aggregation keeps numbers only: it hashes instead of sorting, and a few
+    values per file and task cross the network.  Header texts, one per file,
+    are read by a filter that reaches the scan.
     """
-    idx = F.col("record_index")
-    length = F.col("length")
-    line = F.col("line")
-    detail = idx >= 1
+    offset = F.col("byte_offset")
+    length = F.octet_length("line")
+    detail = offset > 0
     known = length.isin(*DETAIL_LENGTHS)
-    return records.groupBy("path").agg(
+    amount = cut(latin1(F.col("line")), detail_field("amount"))
+    numbers = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("record_count"),
-        F.max(F.when(idx == 0, length)).alias("header_length"),
-        F.max(F.when(idx == 0, F.substring(line, 1, HEADER_LENGTH))).alias("header_text"),
-        F.max(F.when(idx == 1, length)).alias("first_detail_length"),
+        F.max(F.when(offset == 0, length)).alias("header_length"),
+        F.min_by(length, F.when(detail, offset)).alias("first_detail_length"),
         F.min(F.when(detail, length)).alias("min_detail_length"),
         F.max(F.when(detail, length)).alias("max_detail_length"),
         F.sum((length + 1).cast("long")).alias("line_bytes"),
-        F.min(F.when(detail & ~known, F.struct(idx.alias("i"), length.alias("n")))).alias(
-            "_unknown"
-        ),
-        F.bool_or(detail & (length == V1_LENGTH)).alias("has_v1_detail"),
-        F.count_if(detail & known & ~is_amount_text(cut(line, detail_field("amount")))).alias(
-            "bad_amounts"
-        ),
-    ).withColumn("first_unknown_length", F.col("_unknown.n")).drop("_unknown")
+        F.min_by(length, F.when(detail & ~known, offset)).alias("first_unknown_length"),
+        F.max(detail & (length == V1_LENGTH)).alias("has_v1_detail"),
+        F.count_if(detail & known & ~is_amount_text(amount)).alias("bad_amounts"),
+    )
+    headers = lines.where(offset == 0).groupBy("path").agg(
+        F.max(F.substring(latin1(F.col("line")), 1, HEADER_LENGTH)).alias("header_text")
+    )
+    return numbers.join(headers, "path", "left")
 
 
 def profile_files(book_files: DataFrame, facts: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The ingest run: from registered arrivals to verdicts and stored rows.
 
     arrivals -> normalise -> skip completed -> latest attempt
-             -> number records of their files -> per-file profile
+             -> per-file profile
              -> verdicts (all checks, before any write)
-             -> accepted only: parse headers and entries
+             -> accepted only: place records, parse headers and entries
              -> upsert entries, then headers, then append outcomes
 
 The outcome is written last and marks a pair as completed.  A run stopped at
@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.checks import ACCEPTED, FATAL, decide_verdicts
+from ledgerloom.operators.checks import ACCEPTED, FATAL, judge
 from ledgerloom.operators.parse import parse_entries, parse_headers
 from ledgerloom.operators.profile import file_facts, pair_facts, profile_files
 from ledgerloom.operators.registry import latest_attempts, skip_completed
@@ -32,6 +32,7 @@ from ledgerloom.sources.records import (
     DEFAULT_BLOCK_BYTES,
     decoded_records,
     number_records,
+    placed_records,
     records_of_pairs,
 )
 
@@ -61,24 +62,19 @@ class IngestRun:
 
 
 def profile_pairs(
-    pairs: DataFrame, book_files: DataFrame, book_lines: DataFrame, block_bytes: int,
-    records_folder: str | None = None,
+    pairs: DataFrame, book_files: DataFrame, book_lines: DataFrame, block_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Number the records of the pairs' files and profile each pair.
+    """The numbered records of the pairs' files, and each pair's profile.
 
-    Returns (records, pair facts).  With ``records_folder`` the numbered
-    records are written there once and reused by every later step.  Only
-    the lines of the pairs' files are read: a short path list is pushed
-    into the scan (see ``keep_keys``).
+    The profile doesn't need the numbers, so records are only numbered where
+    they are used.  Only the lines of the pairs' files are read: a short path
+    list is pushed into the scan (see ``keep_keys``).
     """
     paths = pairs.select("path").distinct()
     lines = keep_keys(book_lines, paths, "path")
-    records = decoded_records(number_records(lines, block_bytes))
-    if records_folder is not None:
-        records = materialise(records, records_folder)
     listing = keep_keys(book_files, paths, "path")
-    profile = profile_files(listing, file_facts(records))
-    return records, pair_facts(pairs, profile)
+    profile = profile_files(listing, file_facts(lines))
+    return decoded_records(number_records(lines, block_bytes)), pair_facts(pairs, profile)
 
 
 def decide(
@@ -92,19 +88,17 @@ def decide(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Every check of every pending pair, before anything is written.
 
-    Returns (records, facts with verdicts, quarantine, accepted pairs), all
-    computed from tables written under ``work``.
+    Returns (records of accepted books, facts with verdicts, quarantine,
+    accepted pairs), all of them tables written under ``work``.
     """
     normal = read_arrivals(arrivals)
     quarantine = materialise(normal.quarantine, f"{work}/quarantine")
     pending = latest_attempts(skip_completed(normal.valid, store.outcomes()))
     pending = materialise(pending, f"{work}/pending")
-    records, facts = profile_pairs(
-        pending, book_files, book_lines, settings.block_bytes, f"{work}/records"
-    )
-    verdicts = decide_verdicts(facts, settings.v1_enabled)
-    judged = materialise(facts.join(verdicts, ["arrival_id", "attempt"]), f"{work}/judged")
+    _, facts = profile_pairs(pending, book_files, book_lines, settings.block_bytes)
+    judged = materialise(judge(facts, settings.v1_enabled), f"{work}/judged")
     accepted = judged.where(F.col("verdict") == ACCEPTED)
+    records = materialise(placed_records(book_lines, accepted), f"{work}/records")
     return records, judged, quarantine, accepted
 
 

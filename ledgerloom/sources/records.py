@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import latin1
 from ledgerloom.operators.ranking import blocked_rank
-from ledgerloom.session import broadcast_if_small
+from ledgerloom.session import broadcast_if_small, keep_keys
 
 # Records are ranked inside blocks of this many file bytes, and blocks are
 # placed by a running count.  A window partition therefore never holds more
@@ -48,6 +48,22 @@ def decoded_records(numbered: DataFrame) -> DataFrame:
     )
 
 
+def placed_records(lines: DataFrame, books: DataFrame) -> DataFrame:
+    """Decoded records of ``books`` whose details all have one length.
+
+    Such a record's index follows from its offset, so lines are neither
+    shuffled nor sorted.  ``books`` has the profile's path, header_length and
+    min_detail_length, as every accepted book does.
+    """
+    books = books.select("path", "header_length", "min_detail_length").distinct()
+    before = F.col("byte_offset") - F.col("header_length") - 1
+    index = F.when(F.col("byte_offset") == 0, 0).otherwise(
+        F.floor(before / (F.col("min_detail_length") + 1)) + 1
+    )
+    placed = keep_keys(lines, books, "path").join(broadcast_if_small(books), "path")
+    return decoded_records(placed.withColumn("record_index", index.cast("long")))
+
+
 def listed_pairs(pairs: DataFrame, book_files: DataFrame) -> DataFrame:
     """Arrival pairs whose path is in the folder listing (exact match)."""
     return pairs.join(book_files.select("path").distinct(), "path", "left_semi")

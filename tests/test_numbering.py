@@ -2,8 +2,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.checks import ACCEPTED, judge
 from ledgerloom.operators.ranking import blocked_rank
-from ledgerloom.sources.records import number_records
+from ledgerloom.plans.ingest import profile_pairs
+from ledgerloom.session import materialise
+from ledgerloom.sources.arrivals import read_arrivals
+from ledgerloom.sources.records import decoded_records, number_records, placed_records
+from ledgerloom.sources.tables import BookTables
 
 
 def brute(rows):
@@ -49,3 +54,13 @@ def test_blocked_rank_keeps_rows_without_a_group(spark):
     df = spark.createDataFrame([("a", 1), (None, 2), ("a", 3)], "g string, s long")
     got = sorted((r["g"] or "", r["s"], r["r"]) for r in blocked_rank(df, ["g"], "s", 1, "r").collect())
     assert got == [("", 2, None), ("a", 1, 1), ("a", 3, 2)]
+
+
+def test_indexes_of_accepted_books_follow_from_offsets(spark, data_dir, scratch):
+    t = BookTables.read(spark, str(data_dir / "sf0.001"))
+    _, facts = profile_pairs(read_arrivals(t.arrivals).valid, t.book_files, t.book_lines, 1 << 26)
+    accepted = materialise(judge(facts), f"{scratch}/judged").where(F.col("verdict") == ACCEPTED)
+    placed = placed_records(t.book_lines, accepted)
+    numbered = decoded_records(number_records(t.book_lines)).join(accepted.select("path").distinct(), "path")
+    assert placed.count() > 0
+    assert placed.exceptAll(numbered).isEmpty() and numbered.exceptAll(placed).isEmpty()

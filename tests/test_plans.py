@@ -1,5 +1,6 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+from ledgerloom.operators.profile import file_facts
 from ledgerloom.plans.ingest import profile_pairs
 from ledgerloom.sources.arrivals import read_arrivals
 from ledgerloom.sources.records import DEFAULT_BLOCK_BYTES
@@ -19,6 +20,14 @@ def test_pending_paths_reach_the_line_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(path), In(path" in plan or "In(path, [" in plan
 
 
+def test_checks_neither_sort_nor_shuffle_lines(spark, data_dir):
+    t = BookTables.read(spark, str(data_dir / "sf0.001"))
+    numbers = plan_of(file_facts(t.book_lines).drop("header_text"))
+    assert "Window" not in numbers and "SortAggregate" not in numbers
+    shuffled = [line for line in numbers.splitlines() if "Exchange" in line]
+    assert shuffled and not any("line#" in line for line in shuffled)
+
+
 def test_stored_entries_are_read_by_pushed_ids(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     ids = spark.read.parquet(f"{folder}/spine_headers.parquet").select("arrival_id").limit(2)
