@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import free_name
+from ledgerloom.session import materialise, new_work_folder
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 # Names that a credential is assigned to, and words that announce other codes.
@@ -33,6 +34,9 @@ TRIAL_PATHS = re.compile(rb"test|example|sample|fixture|doc", re.I)
 NEIGHBOURHOOD_BYTES = 40
 # Labelled findings that the forest is trained on, at most.
 TRAINING_FINDINGS = 20_000
+TRAINING_PARTS = 4
+# Steps in which a share of the findings is drawn.
+DRAWS = 1 << 40
 DICTIONARY_WORDS = 5000
 TREES, DEPTH = 15, 5
 PLACEHOLDER = "[SECRET]"
@@ -106,15 +110,24 @@ def _flatten(trees: list) -> Forest:
 
 
 def train_forest(findings: DataFrame, rows: int = TRAINING_FINDINGS) -> Forest:
-    """Train on at most ``rows`` labelled findings (features, secret), chosen by
-    a hash.  Findings of one kind only give a forest that always says so."""
-    sample = findings.orderBy(F.xxhash64("features")).limit(rows)
-    sample = sample.select(array_to_vector("features").alias("features"), F.col("secret").cast("double").alias("label"))
-    kinds = [r[0] for r in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
+    """Train on about ``rows`` labelled findings (features, secret, draw) at most.
+
+    Each label has half of them, drawn by the hash ``draw``, and weighs as much as
+    all of its findings, so a large corpus is learnt like a small one.  Findings
+    of one kind only give a forest that always says so."""
+    findings = materialise(findings, new_work_folder(findings.sparkSession, "secrets"))
+    counts = {r["secret"]: r["count"] for r in findings.groupBy("secret").count().collect()}
+    if len(counts) < 2:
         leaf = np.zeros(1, np.int64)
-        return Forest(leaf, leaf, np.zeros(1), leaf, leaf, np.array([*kinds, 0.0][:1]))
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(sample)
+        return Forest(leaf, leaf, np.zeros(1), leaf, leaf, np.array([*map(float, counts), 0.0][:1]))
+    shares = {secret: min(1.0, rows / 2 / count) for secret, count in counts.items()}
+    share = F.when(F.col("secret"), shares[True]).otherwise(shares[False])
+    sample = findings.where(F.pmod("draw", F.lit(DRAWS)) < share * DRAWS).select(
+        array_to_vector("features").alias("features"), F.col("secret").cast("double").alias("label"), (1 / share).alias("weight"), "draw"
+    )
+    # The same trees on any cluster.
+    sample = sample.repartition(TRAINING_PARTS, "draw").sortWithinPartitions("draw")
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(sample)
     return _flatten(forest.trees)
 
 
@@ -131,7 +144,7 @@ def candidates_in(text: bytes | None) -> list[tuple[int, int]]:
 
 
 def label_sure_findings(documents: DataFrame, dictionary: frozenset[bytes], path_column: str) -> DataFrame:
-    """Findings (features, secret) that need no reviewer: a value of letters and
+    """Findings (features, secret, draw) that need no reviewer: a value of letters and
     digits assigned to a credential name is a secret; a plain number, a chain of
     words or a value announced as another code is none."""
 
@@ -144,8 +157,9 @@ def label_sure_findings(documents: DataFrame, dictionary: frozenset[bytes], path
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
     found = documents.select(
-        F.explode(described(F.col("text").cast("binary"), F.col(path_column).cast("binary"))).alias("features")
-    )
+        F.xxhash64("doc_id", "text").alias("document"),
+        F.posexplode(described(F.col("text").cast("binary"), F.col(path_column).cast("binary"))).alias("place", "features"),
+    ).select("features", F.xxhash64("document", "place").alias("draw"))
     changes, digits, words, named, other, assigned = (F.col("features")[i] for i in (1, 2, 4, 5, 6, 7))
     secret = F.when((named == 1) & (assigned == 1) & (changes > 0.1) & (words < 0.3), True)
     return found.withColumn("secret", secret.when((digits == 1) | (words > 0.6) | (other == 1), False)).dropna()

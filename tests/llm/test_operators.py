@@ -234,6 +234,18 @@ def test_secrets_are_told_from_numbers_and_hashes(spark):
             assert row.text == text
 
 
+def test_many_equal_findings_leave_both_labels_in_the_sample(spark):
+    # Made-up features: few distinct numbers, many distinct credentials.
+    number = [16.0, 0.0, 1.0, 0.5, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0]
+    credential = [40.0, 0.5, 0.6, 0.4, 0.0, 1.0, 0.0, 1.0, 0.0, 1.0]
+    rows = [(number, False, i) for i in range(3000)]
+    rows += [([*credential[:3], i / 3000, *credential[4:]], True, i << 20) for i in range(3000)]
+    findings = spark.createDataFrame(rows, "features array<double>, secret boolean, id long")
+    findings = findings.select("features", "secret", F.xxhash64("id").alias("draw"))
+    forest = secrets.train_forest(findings, rows=200)
+    assert (forest.probabilities(np.array([number, credential])) >= 0.5).tolist() == [False, True]
+
+
 def test_embedding_links(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "INTERVAL_ROWS", 16)
     rng = np.random.default_rng(4)
