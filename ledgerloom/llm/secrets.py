@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-A pattern finds candidates: long runs of key characters that hold a digit.  A
+Patterns find candidates: values of any length and signs that are assigned to
+the name of a credential, passwords in URLs, and long runs of key characters.  A
 random forest, trained from labelled findings, then judges each by its length,
 its changes between letters, digits and signs, how much of it dictionary words
 cover, the path of its text and the words before it.
@@ -24,9 +25,21 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import free_name
 from ledgerloom.session import materialise, new_work_folder
 
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
+KEY_RUN = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 # Names that a credential is assigned to, and words that announce other codes.
-CREDENTIAL_NAMES = re.compile(rb"token|secret|passw|api.?key|credential|bearer|private.?key", re.I)
+NAMES = rb"token|secret|passw|api.?key|credential|bearer|private.?key"
+CREDENTIAL_NAMES = re.compile(NAMES, re.I)
+# A quoted value, or an unbroken one up to the next parameter of a URL; searched
+# in lower-case text.
+NAMED_VALUE = re.compile(
+    rb"(?:" + NAMES + rb")[\w.-]{0,40}[\"'\]]{0,2}\s{0,8}(?::=|=>|[:=])\s{0,8}"
+    rb"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|((?:(?!&[\w.-]+=)[^\s\"'])+))"
+)
+# How well-known services begin the keys that they issue.
+ISSUED = re.compile(rb"A[KS]IA[A-Z0-9]{16}|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_")
+URL_PASSWORD = re.compile(rb"://[^\s/:@]*:([^\s/]+)@")
+# What closes a sentence or a list after an unquoted value.
+CLOSING = b".,;)]}>"
 OTHER_CODES = re.compile(rb"commit|sha\d*|md5|hash|digest|checksum|uuid|version|build|phone|card|iban", re.I)
 ASSIGNED = re.compile(rb"[:=]\s*[\"']?$")
 TRIAL_PATHS = re.compile(rb"test|example|sample|fixture|doc", re.I)
@@ -43,8 +56,9 @@ PLACEHOLDER = "[SECRET]"
 FINDINGS = "array<struct<start:int,length:int,probability:double>>"
 
 
-def describe(text: bytes, start: int, end: int, path: bytes, dictionary: frozenset[bytes]) -> list[float]:
-    """The features of the candidate at ``start`` to ``end``."""
+def describe(text: bytes, start: int, end: int, named: bool, path: bytes, dictionary: frozenset[bytes]) -> list[float]:
+    """The features of the candidate at ``start`` to ``end``; ``named`` if its
+    place or its beginning is a credential's."""
     value, before = text[start:end], text[max(0, start - NEIGHBOURHOOD_BYTES) : start]
     kinds = [0 if c in b"0123456789" else 1 if 97 <= c <= 122 else 2 if 65 <= c <= 90 else 3 for c in value]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
@@ -55,9 +69,9 @@ def describe(text: bytes, start: int, end: int, path: bytes, dictionary: frozens
         kinds.count(0) / len(value),
         len(set(value)) / min(len(value), 64),
         covered / len(value),
-        float(bool(CREDENTIAL_NAMES.search(before))),
+        float(named or bool(CREDENTIAL_NAMES.search(before))),
         float(bool(OTHER_CODES.search(before))),
-        float(bool(ASSIGNED.search(before))),
+        float(named or bool(ASSIGNED.search(before))),
         float(bool(TRIAL_PATHS.search(path))),
         float(path.count(b"/")),
     ]
@@ -139,8 +153,23 @@ def common_words(documents: DataFrame, text_column: str = "text") -> frozenset[b
     return frozenset(r["word"].encode() for r in top)
 
 
-def candidates_in(text: bytes | None) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text or b"") if re.search(rb"\d", m[0])]
+def candidates_in(text: bytes | None) -> list[tuple[int, int, bool]]:
+    """Start, end and whether it stands where a credential is given or begins
+    as issued keys do, for each candidate in order; none overlap."""
+    text = text or b""
+    given = []
+    for match in sorted([*URL_PASSWORD.finditer(text), *NAMED_VALUE.finditer(text.lower())], key=re.Match.start):
+        start, end = match.span(match.lastindex)
+        if match.re is NAMED_VALUE and match.lastindex == 3:
+            end = start + len(text[start:end].rstrip(CLOSING))
+        if start < end and (not given or match.start() >= given[-1][2]):
+            given.append((match.start(), start, end))
+    found, at = [], 0
+    for before, start, end in [*given, (len(text), 0, 0)]:
+        found += [(*run.span(), bool(ISSUED.match(run[0]))) for run in KEY_RUN.finditer(text, at, before)]
+        found += [(start, end, True)] if end else []
+        at = end
+    return found
 
 
 def label_sure_findings(documents: DataFrame, dictionary: frozenset[bytes], path_column: str) -> DataFrame:
@@ -153,7 +182,7 @@ def label_sure_findings(documents: DataFrame, dictionary: frozenset[bytes], path
         rows = []
         for text, path in zip(texts, paths, strict=True):
             text, path = text.as_py(), path.as_py() or b""
-            rows.append([describe(text, a, b, path, dictionary) for a, b in candidates_in(text)])
+            rows.append([describe(text, *found, path, dictionary) for found in candidates_in(text)])
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
     found = documents.select(
@@ -161,7 +190,7 @@ def label_sure_findings(documents: DataFrame, dictionary: frozenset[bytes], path
         F.posexplode(described(F.col("text").cast("binary"), F.col(path_column).cast("binary"))).alias("place", "features"),
     ).select("features", F.xxhash64("document", "place").alias("draw"))
     changes, digits, words, named, other, assigned = (F.col("features")[i] for i in (1, 2, 4, 5, 6, 7))
-    secret = F.when((named == 1) & (assigned == 1) & (changes > 0.1) & (words < 0.3), True)
+    secret = F.when((named == 1) & (assigned == 1) & (digits > 0) & (changes > 0.1) & (words < 0.3), True)
     return found.withColumn("secret", secret.when((digits == 1) | (words > 0.6) | (other == 1), False)).dropna()
 
 
@@ -176,8 +205,8 @@ class SecretScanner:
             spans = candidates_in(text)
             if not spans:
                 return []
-            rows = np.array([describe(text, a, b, path, dictionary) for a, b in spans])
-            return [(a, b - a, float(p)) for (a, b), p in zip(spans, forest.probabilities(rows), strict=True)]
+            rows = np.array([describe(text, *span, path, dictionary) for span in spans])
+            return [(a, b - a, float(p)) for (a, b, _), p in zip(spans, forest.probabilities(rows), strict=True)]
 
         @F.arrow_udf(FINDINGS)
         def find(texts: pa.Array, paths: pa.Array) -> pa.Array:

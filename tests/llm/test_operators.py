@@ -10,6 +10,7 @@ import hashlib
 import math
 import os
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -234,6 +235,41 @@ def test_secrets_are_told_from_numbers_and_hashes(spark):
             assert row.text == text
 
 
+def test_credentials_of_any_length_and_signs(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "DICTIONARY_WORDS", 20)
+    rng = random.Random(8)
+    # Made-up credentials, each with the text that stays around it.
+    given = [
+        ('password = "', "Tr0ub4dor3", '" here'),
+        ("passwd: ", "p@ss!w0rd&x;9", ", then"),
+        ("password=", "e3b3ed3cc8548923d6", " das"),
+        ("see db://app:", "p@s5:w0rd", "@host/db now"),
+        ("api_key='", "wJalrXUtnFEMIKbPxRfiCY", "' is"),
+        ("u?token=", "a1B2c3", "&page=2"),
+        ("{'secret_key': '", "k3 y!9 x", "'}"),
+    ]
+    plain = ["The secret: words of a story", "token = words", "at 10:30 see http://host:80/a@b", "x" * 30, "max_tokens = 4096"]
+    for start, value, end in given:
+        text = (start + value + end).encode()
+        assert [text[a:b].decode() for a, b, _ in secrets.candidates_in(text)] == [value]
+    texts, clean = [], []
+    for _ in range(30):
+        for start, value, end in given:
+            kinds = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+            other = "".join(next((rng.choice(k) for k in kinds if c in k), c) for c in value)
+            texts.append(start + other + end)
+            clean.append(start + secrets.PLACEHOLDER + end)
+        texts += plain
+        clean += plain
+        code = "".join(rng.choices("0123456789abcdef", k=40))
+        texts.append(f"words of a story commit {code}")
+        clean.append(texts[-1])
+        texts.append("then AKIA" + "".join(rng.choices(string.ascii_uppercase + string.digits, k=16)) + " or")
+        clean.append(f"then {secrets.PLACEHOLDER} or")
+    found = {r.doc_id: r.text for r in secrets.redact_secrets(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == clean
+
+
 def test_many_equal_findings_leave_both_labels_in_the_sample(spark):
     # Made-up features: few distinct numbers, many distinct credentials.
     number = [16.0, 0.0, 1.0, 0.5, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0]
