@@ -15,7 +15,8 @@ more than one document are sent at all.
 Texts travel in blocks of several megabytes, and a block sends each distinct
 stretch once, however many of its documents repeat it.
 
-Null texts have no words.  Repeated rows of one id count as one document.
+Null texts have no words.  Repeated rows of one id count as one document.  Rows
+without an id hold no passage and keep all of their words.
 """
 
 from __future__ import annotations
@@ -58,12 +59,14 @@ class Block:
     """Documents as ids, numbers of words, and all words in one text."""
 
     ids: np.ndarray
+    named: np.ndarray  # whether a document has an id
     sizes: np.ndarray
     text: bytes
 
     @classmethod
     def read(cls, row: dict) -> Block:
-        return cls(_numbers(row["ids"]), _numbers(row["sizes"]), _unpacked(row["text"], row["text_bytes"]))
+        named = np.frombuffer(row["named"], bool)
+        return cls(_numbers(row["ids"]), named, _numbers(row["sizes"]), _unpacked(row["text"], row["text_bytes"]))
 
     @cached_property
     def words(self) -> list[bytes]:
@@ -71,7 +74,8 @@ class Block:
 
     @cached_property
     def stretches(self) -> Stretches:
-        return Stretches.of(hash_words(self.words), np.repeat(self.ids, self.sizes), np.repeat(np.arange(len(self.ids)), self.sizes))
+        rows = np.where(self.named, np.arange(len(self.ids)), -1)
+        return Stretches.of(hash_words(self.words), np.repeat(self.ids, self.sizes), np.repeat(rows, self.sizes))
 
 
 @dataclass
@@ -98,7 +102,7 @@ class Stretches:
             done += step
         whole = gram_hashes(hashes, WINDOW_WORDS)
         place, lowest = place[: len(whole)], lowest[: len(whole)]
-        inside = rows[: len(whole)] == rows[WINDOW_WORDS - 1 :][: len(whole)]
+        inside = (rows[: len(whole)] == rows[WINDOW_WORDS - 1 :][: len(whole)]) & (rows[: len(whole)] >= 0)
         place = np.where(inside, place, -1)
         start = np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)])
         windows = np.diff(np.append(start, len(place)))
@@ -134,15 +138,17 @@ def corpus_blocks(documents: DataFrame, id_column: str = "doc_id", text_column:
         if ids:
             yield row(ids, sizes, texts)
 
-    def row(ids: list[int], sizes: list[int], texts: list[bytes]) -> pa.RecordBatch:
+    def row(ids: list[int | None], sizes: list[int], texts: list[bytes]) -> pa.RecordBatch:
         text = b"\n".join(texts)
-        blobs = [np.array(ids, np.int64).tobytes(), np.array(sizes, np.int64).tobytes(), _packed(text)]
+        numbers, named = [i or 0 for i in ids], [i is not None for i in ids]
+        blobs = [np.array(numbers, np.int64).tobytes(), np.array(named, bool).tobytes()]
+        blobs += [np.array(sizes, np.int64).tobytes(), _packed(text)]
         return pa.RecordBatch.from_pylist(
-            [dict(zip(("ids", "sizes", "text"), blobs, strict=True), text_bytes=len(text), words=sum(sizes))]
+            [dict(zip(("ids", "named", "sizes", "text"), blobs, strict=True), text_bytes=len(text), words=sum(sizes))]
         )
 
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"))
-    packed = rows.mapInArrow(pack, "ids binary, sizes binary, text binary, text_bytes long, words long")
+    packed = rows.mapInArrow(pack, "ids binary, named binary, sizes binary, text binary, text_bytes long, words long")
     packed = packed.withColumn("block", F.monotonically_increasing_id())
     return materialise(packed, new_work_folder(documents.sparkSession, "substrings"))
 
@@ -354,11 +360,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             np.add.at(changes, runs.start[run] + window + WINDOW_WORDS, -1)
             kept = np.cumsum(changes)[:-1] == 0
             end = 0
-            for doc_id, size in zip(block.ids.tolist(), block.sizes.tolist(), strict=True):
+            for doc_id, named, size in zip(block.ids.tolist(), block.named, block.sizes.tolist(), strict=True):
                 start, end = end, end + size
                 keep = np.flatnonzero(kept[start:end]) + start
                 text = b" ".join([block.words[i] for i in keep.tolist()])
-                out.append({"doc_id": doc_id, "n_words": size, "n_removed": size - len(keep), "text": text})
+                out.append({"doc_id": doc_id if named else None, "n_words": size, "n_removed": size - len(keep), "text": text})
         return pa.Table.from_pylist(out, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.binary())])

@@ -168,6 +168,14 @@ def test_repeated_passages_go(spark, monkeypatch, block_bytes, shard_words):
         assert (found[i].n_words, found[i].n_removed, found[i].text) == (len(words), len(hit), kept)
 
 
+def test_documents_without_an_id_keep_their_passages(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, text), (3, text), (0, text), (None, text), (None, None)], "doc_id long, text string")
+    found = [(r.doc_id, r.n_words, r.n_removed, r.text) for r in substrings.remove_repeats(docs).collect()]
+    kept = [(None, 20, 0, text)] * 2 + [(None, 0, 0, ""), (0, 20, 0, text), (3, 20, 20, "")]
+    assert Counter(found) == Counter(kept)
+
+
 @pytest.mark.parametrize("common", [20, 1 << 22])
 def test_language_model_scores(spark, monkeypatch, common):
     monkeypatch.setattr(language_model, "COMMON_WORDS", common)
