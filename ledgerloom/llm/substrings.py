@@ -10,7 +10,9 @@ So that not every document must be searched in every shard, a window goes to
 the shard that its smallest 5-word hash names, together with its neighbours
 that share this anchor.  Equal windows have equal anchors, so they meet.  A
 census of the anchors comes first, and only stretches whose anchor occurs in
-more than one document are sent at all.
+more than one document are sent at all.  Where a common phrase is the anchor of
+more words than a shard should take, its windows go out one by one, each to the
+shard that the hash of all its words names.
 
 Texts travel in blocks of several megabytes, and a block sends each distinct
 stretch once, however many of its documents repeat it.
@@ -38,6 +40,8 @@ ANCHOR_WORDS = 5
 # Text that travels as one block, and words of the corpus for each shard.
 BLOCK_BYTES = 8 << 20
 SHARD_WORDS = 4_000_000
+# Words that may go to one shard for the sake of one anchor.
+ANCHORED_WORDS = SHARD_WORDS // 8
 # Patterns searched at a time.
 SEARCHED = 1 << 13
 
@@ -89,6 +93,8 @@ class Stretches:
     anchor: np.ndarray  # anchor hash of each distinct run
     first: np.ndarray  # smallest id of each distinct run
     last: np.ndarray  # largest id of each distinct run
+    whole: np.ndarray  # hash of every window of the block
+    inside: np.ndarray  # whether it lies in one document
 
     @classmethod
     def of(cls, hashes: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> Stretches:
@@ -117,7 +123,7 @@ class Stretches:
         firsts = np.flatnonzero(new)
         lasts = np.append(firsts[1:], len(order))[: len(firsts)] - 1
         sample = order[firsts]
-        return cls(start, windows, entry, sample, lowest[start[sample]], ids[start[sample]], ids[start[order[lasts]]])
+        return cls(start, windows, entry, sample, lowest[start[sample]], ids[start[sample]], ids[start[order[lasts]]], whole, inside)
 
 
 def corpus_blocks(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -161,27 +167,31 @@ def _cut(values: np.ndarray, shards: int) -> list[np.ndarray]:
 
 
 def shared_anchors(blocks: DataFrame, shards: int) -> DataFrame:
-    """(block, anchors): the anchors of a block that another block has too."""
+    """(block, anchors, crowded): the anchors of a block that another block has
+    too, and those with more than ANCHORED_WORDS words in all blocks."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                anchors = np.unique(Block.read(row).stretches.anchor)
-                blobs = [anchors[at].tobytes() for at in _cut(anchors, shards)]
+                runs = Block.read(row).stretches
+                anchors, which = np.unique(runs.anchor, return_inverse=True)
+                words = np.bincount(which, runs.windows[runs.sample] + WINDOW_WORDS - 1, len(anchors)).astype(np.uint32)
+                cuts = _cut(anchors, shards)
+                blobs = [pa.array([x[at].tobytes() for at in cuts], pa.binary()) for x in (anchors, words)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(shards)), pa.array([row["block"]] * shards), pa.array(blobs, pa.binary())],
-                    ["shard", "block", "anchors"],
+                    [pa.array(range(shards)), pa.array([row["block"]] * shards), *blobs], ["shard", "block", "anchors", "words"]
                 )
 
     def compare(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(blob, np.uint64) for blob in table["anchors"].to_pylist()]
-        found, counts = np.unique(np.concatenate(sent), return_counts=True)
-        shared = found[counts > 1]
-        blobs = [np.intersect1d(anchors, shared, assume_unique=True).tobytes() for anchors in sent]
-        return pa.table({"block": table["block"], "anchors": pa.array(blobs, pa.binary())})
+        words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint32)
+        found, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+        told = found[counts > 1], found[np.bincount(which, words, len(found)) > ANCHORED_WORDS]
+        blobs = [[np.intersect1d(x, some, assume_unique=True).tobytes() for x in sent] for some in told]
+        return pa.table([table["block"], *(pa.array(b, pa.binary()) for b in blobs)], ["block", "anchors", "crowded"])
 
-    sent = blocks.mapInArrow(send, "shard long, block long, anchors binary")
-    return sent.groupBy("shard").applyInArrow(compare, "block long, anchors binary")
+    sent = blocks.mapInArrow(send, "shard long, block long, anchors binary, words binary")
+    return sent.groupBy("shard").applyInArrow(compare, "block long, anchors binary, crowded binary")
 
 
 # The bits of a machine word below each bit.
@@ -270,44 +280,67 @@ def first_holders(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.n
     return owner, starts - (ends[owner] - sizes[owner]), smallest[which]
 
 
-def repeated_windows(blocks: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
-    """(block, entries, windows, holders): for windows of a block's distinct
-    stretches, the smallest id that holds them, where it isn't the only one."""
+def sent_stretches(blocks: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
+    """(shard, block, text, text_bytes, facts): the texts that each block sends to
+    each shard; the facts are their places, smallest and largest ids."""
+
+    def single_windows(runs: Stretches, entries: np.ndarray) -> list[np.ndarray]:
+        """Hash, place, smallest and largest id of the distinct windows of runs."""
+        count = runs.windows[runs.sample[entries]]
+        of = np.repeat(entries, count)
+        place = runs.start[runs.sample[of]] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+        names, at, which = np.unique(runs.whole[place], return_index=True, return_inverse=True)
+        first, last = runs.first[of][at], runs.last[of][at]
+        np.minimum.at(first, which, runs.first[of])
+        np.maximum.at(last, which, runs.last[of])
+        return [names, place[at], first, last]
 
     def send(keys: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         rows = []
         for row in table.to_pylist():
             block = Block.read(row)
             runs = block.stretches
-            elsewhere = np.frombuffer(b"".join(known["anchors"].to_pylist()), np.uint64)
+            elsewhere, crowded = (np.frombuffer(b"".join(known[c].to_pylist()), np.uint64) for c in ("anchors", "crowded"))
             names, which = np.unique(runs.anchor, return_inverse=True)
             low, high = np.full(len(names), np.iinfo(np.int64).max), np.full(len(names), np.iinfo(np.int64).min)
             np.minimum.at(low, which, runs.first)
             np.maximum.at(high, which, runs.last)
-            sent = np.flatnonzero(((low < high) | np.isin(names, elsewhere))[which])
-            start = runs.start[runs.sample[sent]]
-            end = start + runs.windows[runs.sample[sent]] + WINDOW_WORDS - 1
+            shared = ((low < high) | np.isin(names, elsewhere))[which]
+            split = np.isin(names, crowded)[which]
+            whole = np.flatnonzero(shared & ~split)
+            single = single_windows(runs, np.flatnonzero(shared & split))
+            key = np.concatenate([runs.anchor[whole], single[0]])
+            start = np.concatenate([runs.start[runs.sample[whole]], single[1]])
+            windows = np.concatenate([runs.windows[runs.sample[whole]], np.ones(len(single[0]), np.int64)])
+            facts = np.stack([start, np.append(runs.first[whole], single[2]), np.append(runs.last[whole], single[3])])
+            end = start + windows + WINDOW_WORDS - 1
             texts = [b" ".join(block.words[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-            for shard, at in enumerate(_cut(runs.anchor[sent], shards)):
+            for shard, at in enumerate(_cut(key, shards)):
                 if len(at):
                     text = b"\n".join([texts[i] for i in at])
-                    entries = sent[at]
-                    facts = np.stack([entries, runs.first[entries], runs.last[entries]])
                     rows.append({
                         "shard": shard, "block": row["block"], "text": _packed(text), "text_bytes": len(text),
-                        "facts": facts.tobytes(),
+                        "facts": facts[:, at].tobytes(),
                     })
-        return pa.Table.from_pylist(rows, schema=sent_schema)
+        return pa.Table.from_pylist(rows, schema=schema)
 
-    sent_schema = pa.schema(
+    schema = pa.schema(
         [("shard", pa.int64()), ("block", pa.int64()), ("text", pa.binary()), ("text_bytes", pa.int64()), ("facts", pa.binary())]
     )
+    return blocks.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(
+        send, "shard long, block long, text binary, text_bytes long, facts binary"
+    )
+
+
+def repeated_windows(sent: DataFrame) -> DataFrame:
+    """(block, places, holders): for windows that were sent, the smallest id that
+    holds them, where it isn't the only one."""
 
     def search(table: pa.Table) -> pa.Table:
         sent = table.to_pylist()
         texts = [t for row in sent for t in _unpacked(row["text"], row["text_bytes"]).split(b"\n")]
         facts = [_numbers(row["facts"]).reshape(3, -1) for row in sent]
-        entries, first, last = np.concatenate(facts, axis=1)
+        start, first, last = np.concatenate(facts, axis=1)
         source = np.repeat(np.arange(len(sent)), [f.shape[1] for f in facts])
         numbers = {t: i for i, t in enumerate(dict.fromkeys(texts))}
         text_of = np.fromiter(map(numbers.__getitem__, texts), np.int64, len(texts))
@@ -322,14 +355,11 @@ def repeated_windows(blocks: DataFrame, anchors: DataFrame, shards: int) -> Data
         told = smallest[at] < last[sender]
         sender, at = sender[told], at[told]
         cuts = np.searchsorted(source[sender], np.arange(1, len(sent)))
-        columns = [np.split(x, cuts) for x in (entries[sender], window[at], smallest[at])]
+        columns = [np.split(x, cuts) for x in (start[sender] + window[at], smallest[at])]
         blobs = [pa.array([x.tobytes() for x in column], pa.binary()) for column in columns]
-        return pa.table([pa.array([r["block"] for r in sent]), *blobs], ["block", "entries", "windows", "holders"])
+        return pa.table([pa.array([r["block"] for r in sent]), *blobs], ["block", "places", "holders"])
 
-    sent = blocks.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(
-        send, "shard long, block long, text binary, text_bytes long, facts binary"
-    )
-    return sent.groupBy("shard").applyInArrow(search, "block long, entries binary, windows binary, holders binary")
+    return sent.groupBy("shard").applyInArrow(search, "block long, places binary, holders binary")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -339,25 +369,25 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     blocks = corpus_blocks(documents)
     words = blocks.agg(F.sum("words")).first()[0] or 0
     shards = words // SHARD_WORDS + 1
-    found = repeated_windows(blocks, shared_anchors(blocks, shards), shards)
+    found = repeated_windows(sent_stretches(blocks, shared_anchors(blocks, shards), shards))
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
         out = []
         for row in table.to_pylist():
             block = Block.read(row)
             runs = block.stretches
-            entries, windows, holders = (
-                _numbers(b"".join(known[c].to_pylist())) for c in ("entries", "windows", "holders")
-            )
-            width = WINDOW_WORDS - ANCHOR_WORDS + 1
-            holder = np.full((len(runs.sample), width), np.iinfo(np.int64).max)
-            holder[entries, windows] = holders
+            places, holders = (_numbers(b"".join(known[c].to_pylist())) for c in ("places", "holders"))
             ids = np.repeat(block.ids, block.sizes)
             changes = np.zeros(len(ids) + 1, np.int64)
-            earlier = holder[runs.entry] < ids[runs.start][:, None]
-            run, window = np.nonzero(earlier)
-            np.add.at(changes, runs.start[run] + window, 1)
-            np.add.at(changes, runs.start[run] + window + WINDOW_WORDS, -1)
+            if len(places):  # told for one of the equal windows of the block
+                names, which = np.unique(runs.whole[places], return_inverse=True)
+                smallest = np.full(len(names), np.iinfo(np.int64).max)
+                np.minimum.at(smallest, which, holders)
+                at = np.minimum(np.searchsorted(names, runs.whole), len(names) - 1)
+                repeated = runs.inside & (names[at] == runs.whole) & (smallest[at] < ids[: len(at)])
+                window = np.flatnonzero(repeated)
+                changes[window] += 1
+                changes[window + WINDOW_WORDS] -= 1
             kept = np.cumsum(changes)[:-1] == 0
             end = 0
             for doc_id, named, size in zip(block.ids.tolist(), block.named, block.sizes.tolist(), strict=True):

@@ -168,6 +168,26 @@ def test_repeated_passages_go(spark, monkeypatch, block_bytes, shard_words):
         assert (found[i].n_words, found[i].n_removed, found[i].text) == (len(words), len(hit), kept)
 
 
+def test_a_common_phrase_goes_to_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(substrings, "ANCHORED_WORDS", 2000)
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(5000)]
+    # The phrase of the smallest hash, which every window around it is sent by.
+    phrases = [rng.choices(words, k=5) for _ in range(20_000)]
+    phrase = min(phrases, key=lambda p: substrings.gram_hashes(substrings.hash_words([w.encode() for w in p]), 5)[0])
+    texts = [" ".join(rng.choices(words, k=10) + phrase + rng.choices(words, k=10)) for _ in range(600)]
+    texts += [text + " end" for text in texts[:50]]
+    docs = table(spark, texts)
+    blocks = substrings.corpus_blocks(docs)
+    sent = substrings.sent_stretches(blocks, substrings.shared_anchors(blocks, 16), 16)
+    sizes = [r[1] for r in sent.groupBy("shard").agg(F.sum("text_bytes")).collect()]
+    assert len(sizes) == 16 and max(sizes) < sum(sizes) / 8
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 1000)
+    removed = {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs).collect()}
+    assert removed == {i: 25 * (i >= 600) for i in range(650)}
+
+
 def test_documents_without_an_id_keep_their_passages(spark):
     text = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(None, text), (3, text), (0, text), (None, text), (None, None)], "doc_id long, text string")
