@@ -3,22 +3,21 @@
 The filter holds the counts of word pairs on a logarithmic scale: a pair of
 level j was put in once for each level up to j, so probing level after level
 until one is missing gives its level, never too low.  A word's probability
-after another mixes the pair's count with the word's own probability.
+after another mixes the pair's count with the word's own probability, which
+comes from its exact count; an unseen word counts 0.
 
-The filter is sent to every worker, so its size is fixed.  Levels are relative
-to a base count, which is 1 until the corpus has more than FILTER_ENTRIES
-tokens and then grows with it; that bounds the entries for any corpus.  A pair
-seen less often than the base count is scored by its word alone.
+The model is a table of parts, each with a filter for its pairs and the counts
+of its words.  Parts grow in number with the corpus and every pair is kept.
+Texts are scored in blocks: a block asks each part once for its distinct words
+and pairs, so no worker needs the whole model.
 
-Exact counts of common words, of which there can be at most COMMON_WORDS, are
-sent along.  Other words share one probability in the model, while the base
-score joins their exact counts.  Null texts read as empty ones.  Rows and ids
-may repeat; a row with a null id is training text.
+Null texts read as empty ones.  Rows and ids may repeat; a row with a null id is
+training text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,23 +25,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import hash_words, slices, words_of
+from ledgerloom.llm.words import hash_words, words_of
 from ledgerloom.session import materialise, new_work_folder
 
-FILTER_BITS = 1 << 29
-FILTER_ENTRIES = FILTER_BITS // 4
+# Training text for each part of the model, and the fewest parts.
+PART_BYTES = 12 << 20
+LEAST_PARTS = 16
+# Bits of a filter for each entry, and how many of them an entry sets.
+ENTRY_BITS = 32
 PROBES = 3
-COMMON_WORDS = 1 << 22
 # Added to the count of every word, one unseen word included.
 SMOOTHING = 0.1
 # Weight of a word's own probability, in counts of the word before it.
 PRIOR = 2.0
-# Hashes that a counting task gathers before it hands their counts on.
+# Tokens that a counting task gathers before it hands their counts on.
 HELD = 1 << 22
 # Text scored at a time.
-SCORED_BYTES = 1 << 20
-# Tokens for each part of the filter; every part is built on its own.
-PART_TOKENS = 1 << 19
+BLOCK_BYTES = 8 << 20
 # Stands for the end of a text.
 END = np.uint64(0x5BD1E9955BD1E995)
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -63,182 +62,215 @@ def pairs_of(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return _mixed(previous * _FIRST + tokens)
 
 
-def _places(pairs: np.ndarray, level: int, bits: int, parts: int) -> list[np.ndarray]:
+def _places(pairs: np.ndarray, level: int, bits: int) -> list[np.ndarray]:
     """The filter bits of pairs at a level.  All levels of a pair lie in one
     line of 512 bits, so a pair costs one access to memory."""
-    lines = np.uint64(bits // parts // 512)
-    line = (_part_of(pairs, parts) * lines + _mixed(pairs) % lines) << np.uint64(9)
+    line = (_mixed(pairs) % np.uint64(bits // 512)) << np.uint64(9)
     mixed = _mixed(pairs + np.uint64(level * int(_FIRST) % (1 << 64)))
     return [line + ((mixed >> np.uint64(9 * probe)) & np.uint64(511)) for probe in range(PROBES)]
 
 
-def _part_of(pairs: np.ndarray, parts: int) -> np.ndarray:
-    return (pairs >> np.uint64(32)) % np.uint64(parts)
+def build_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bytes of a filter with distinct pairs at the levels of their counts."""
+    entries = int(np.floor(np.log2(counts)).sum()) + len(counts)
+    found, level = np.zeros((entries * ENTRY_BITS // 512 + 1) * 512, bool), 1
+    while len(pairs):
+        for place in _places(pairs, level, len(found)):
+            found[place] = True
+        keep = counts >= 2.0**level
+        pairs, counts, level = pairs[keep], counts[keep], level + 1
+    return np.packbits(found, bitorder="little")
+
+
+def read_levels(pairs: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The level of each pair in a filter; 0 for a pair not found."""
+    levels, left, level = np.zeros(len(pairs), np.uint8), np.arange(len(pairs)), 0
+    while len(left) and len(bits) and level < 64:
+        level += 1
+        present = np.ones(len(left), bool)
+        for place in _places(pairs[left], level, bits.size * 8):
+            present &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        left = left[present]
+        levels[left] = level
+    return levels
+
+
+def _counts_of(levels: np.ndarray) -> np.ndarray:
+    """The lower edge of each level."""
+    return np.where(levels > 0, 2.0 ** (levels.astype(np.float64) - 1), 0)
+
+
+def _cut(hashes: np.ndarray, parts: int) -> list[np.ndarray]:
+    """The positions of ``hashes`` that fall to each part."""
+    part = (hashes >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64)))
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    names, which = np.unique(hashes, return_inverse=True)
+    return names, np.bincount(which, counts, len(names)).astype(np.int64)
 
 
 @dataclass
 class LanguageModel:
-    """What workers need to score a text."""
+    """The totals of a model and its parts (part, bits, words, counts)."""
 
-    filter: np.ndarray  # bytes
+    table: DataFrame
     parts: int
-    base_count: float
-    common: np.ndarray  # sorted word hashes
-    counts: np.ndarray  # their exact counts
     tokens: int
     distinct: int
 
     def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The lower edge of each pair's level; 0 for a pair not found."""
-        levels, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
-        while len(left):
-            level += 1
-            present = np.ones(len(left), bool)
-            for place in _places(pairs[left], level, self.filter.size * 8, self.parts):
-                byte = self.filter[place >> np.uint64(3)]
-                present &= (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[present]
-            levels[left] = level
-        return np.where(levels > 0, self.base_count * 2.0 ** (levels - 1), 0)
-
-    def score(self, texts: list[bytes | None]) -> pa.StructArray:
-        """For each text its log10 probability, the sum of its common words for
-        the base score, and its other words."""
-        each = [tokens_of(text) for text in texts]
-        tokens, ends = np.concatenate(each), np.cumsum([len(t) for t in each])
-        starts = np.append(0, ends[:-1])
-        words, where = np.unique(tokens, return_inverse=True)
-        place = np.searchsorted(self.common, words)
-        place[place == len(self.common)] = 0
-        known = self.common[place] == words if len(self.common) else np.zeros(len(words), bool)
-        rare = (self.tokens - self.counts.sum()) / max(1, self.distinct - len(self.common))
-        count = np.full(len(words), float(rare))
-        count[known] = self.counts[place[known]]
-        known, count = known[where], count[where]
-        total = self.tokens + SMOOTHING * (self.distinct + 1)
-        own = (count + SMOOTHING) / total
-        previous, before = np.append(END, tokens[:-1]), np.append(0.0, count[:-1])
-        previous[starts], before[starts] = END, self.counts[self.common == END].sum()
-        pairs = self.pair_counts(pairs_of(previous, tokens))
-        after = (pairs + PRIOR * own) / (np.maximum(before, pairs) + PRIOR)
-        others = np.append(0, np.cumsum(np.add.reduceat(~known, starts, dtype=np.int32)))
-        columns = {
-            "n_tokens": ends - starts,
-            "score": np.add.reduceat(np.log10(after), starts),
-            "n_common": np.add.reduceat(known, starts, dtype=np.int64),
-            "common_score": np.add.reduceat(np.where(known, np.log10(own), 0.0), starts),
-            "others": pa.ListArray.from_arrays(others.astype(np.int32), tokens[~known].view(np.int64)),
-        }
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
-
-
-def _counted(
-    hashes_of: Callable[[np.ndarray], np.ndarray],
-    rows_of: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts ``hashes_of`` the tokens of its texts, some millions
-    at a time, and hands the counts on as ``rows_of`` them."""
+        """The lower edge of each pair's level, read part after part."""
+        cuts, levels = _cut(pairs, self.parts), np.zeros(len(pairs), np.uint8)
+        for row in self.table.select("part", "bits").toLocalIterator():
+            at = cuts[row["part"]]
+            levels[at] = read_levels(pairs[at], np.frombuffer(row["bits"], np.uint8))
+        return _counts_of(levels)
+
+
+def count_parts(texts: DataFrame, parts: int) -> DataFrame:
+    """(part, bits, words, counts, tokens, distinct) of a column of texts."""
+
+    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = [pairs_of(np.append(END, tokens[:-1]), tokens) for tokens in held]
+        columns = [pa.array(np.arange(parts))]
+        for hashes in (held, pairs):
+            names, counts = np.unique(np.concatenate(hashes), return_counts=True)
+            cuts = _cut(names, parts)
+            columns += [pa.array([x[at].tobytes() for at in cuts], pa.binary()) for x in (names, counts.astype(np.uint32))]
+        return pa.RecordBatch.from_arrays(columns, ["part", "words", "word_counts", "pairs", "pair_counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for text in batch.column(0):
-                held.append(hashes_of(tokens_of(text.as_py())))
+                held.append(tokens_of(text.as_py()))
                 size += len(held[-1])
                 if size >= HELD:
-                    yield rows_of(*np.unique(np.concatenate(held), return_counts=True))
+                    yield rows(held)
                     held, size = [], 0
         if held:
-            yield rows_of(*np.unique(np.concatenate(held), return_counts=True))
-
-    return count
+            yield rows(held)
 
+    def fill(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        words, counts = _summed(_joined(table["words"], np.uint64), _joined(table["word_counts"], np.uint32))
+        bits = build_filter(*_summed(_joined(table["pairs"], np.uint64), _joined(table["pair_counts"], np.uint32)))
+        row = {"part": key[0].as_py(), "bits": bits.tobytes(), "words": words.tobytes(), "counts": counts.tobytes()}
+        return pa.Table.from_pylist([row | {"tokens": int(counts.sum()), "distinct": len(words)}])
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, count) of a column of texts, words as hashes."""
-
-    def rows(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
-
-    counted = texts.mapInArrow(_counted(lambda tokens: tokens, rows), "word long, count long")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+    sent = texts.mapInArrow(count, "part long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    return sent.groupBy("part").applyInArrow(fill, "part long, bits binary, words binary, counts binary, tokens long, distinct long")
 
 
-def build_filter(texts: DataFrame, parts: int, base_count: float) -> np.ndarray:
-    """The bytes of the log-frequency Bloom filter of a column of texts."""
-    size = FILTER_BITS // parts
+def train(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
+    """The model of a column of texts, and its parts with every word's count."""
+    size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    parts = max(LEAST_PARTS, size // PART_BYTES + 1)
+    table = materialise(count_parts(texts, parts), new_work_folder(texts.sparkSession, "language-model"))
+    tokens, distinct = table.agg(F.sum("tokens"), F.sum("distinct")).first()
+    return LanguageModel(table, parts, tokens or 0, distinct or 0), table
 
-    def rows(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        part = _part_of(pairs, parts)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))
-        columns = (np.split(x[order], cuts) for x in (pairs, counts.astype(np.uint32)))
-        blobs = [pa.array([x.tobytes() for x in column], pa.binary()) for column in columns]
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), *blobs], ["part", "pairs", "counts"])
 
-    def fill(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        pairs, where = np.unique(pairs, return_inverse=True)
-        counts = np.bincount(where, counts, minlength=len(pairs))
-        found, level = np.zeros(size, bool), 1
-        while len(pairs := pairs[(keep := counts >= base_count * 2.0 ** (level - 1))]):
-            counts = counts[keep]
-            for place in _places(pairs, level, FILTER_BITS, parts):
-                found[place % np.uint64(size)] = True
-            level += 1
-        packed = np.packbits(found, bitorder="little").tobytes()
-        return pa.table({"part": pa.array([key[0].as_py()]), "bits": pa.array([packed], pa.binary())})
-
-    blobs = texts.mapInArrow(_counted(lambda tokens: pairs_of(np.append(END, tokens[:-1]), tokens), rows), "part long, pairs binary, counts binary")
-    filled = blobs.groupBy("part").applyInArrow(fill, "part long, bits binary").toArrow()
-    whole = np.zeros((parts, size // 8), np.uint8)
-    for part, bits in zip(filled["part"].to_pylist(), filled["bits"], strict=True):
-        whole[part] = np.frombuffer(bits.as_buffer(), np.uint8)
-    return whole.ravel()
+def text_blocks(documents: DataFrame) -> DataFrame:
+    """(block, ids, sizes, text): documents packed in blocks, written once."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
-
-def train(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """The model of a column of texts, and the exact count of every word."""
-    words = materialise(count_words(texts), new_work_folder(texts.sparkSession, "language-model"))
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("count") * COMMON_WORDS >= tokens).toArrow()
-    hashes = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    parts = 1 << max(4, min(20, (tokens // PART_TOKENS).bit_length()))
-    base_count = max(1.0, tokens / FILTER_ENTRIES)
-    bits = build_filter(texts, parts, base_count)
-    counts = common["count"].to_numpy()[order]
-    return LanguageModel(bits, parts, base_count, hashes[order], counts, tokens, distinct), words
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, held = [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(*batch.columns, strict=True):
+                ids.append(doc_id)
+                texts.append(text.as_py() or b"")
+                held += len(texts[-1])
+                if held >= BLOCK_BYTES:
+                    yield row(ids, texts)
+                    ids, texts, held = [], [], 0
+        if ids:
+            yield row(ids, texts)
+
+    def row(ids: list[pa.Scalar], texts: list[bytes]) -> pa.RecordBatch:
+        listed = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array([i.as_py() for i in ids], ids[0].type))
+        sizes = np.array([len(t) for t in texts], np.int64).tobytes()
+        text = pa.compress(b"".join(texts), codec="zstd", asbytes=True)
+        return pa.RecordBatch.from_arrays([listed, pa.array([sizes]), pa.array([text])], ["ids", "sizes", "text"])
+
+    rows = documents.select("doc_id", F.col("text").cast("binary"))
+    packed = rows.mapInArrow(pack, f"ids array<{kind}>, sizes binary, text binary")
+    packed = packed.withColumn("block", F.monotonically_increasing_id())
+    return materialise(packed, new_work_folder(documents.sparkSession, "language-model"))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every row."""
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    kind = "struct<n_tokens:long,score:double,n_common:long,common_score:double,others:array<long>>"
-
-    @F.arrow_udf(kind)
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.score(held) for held in slices(texts, SCORED_BYTES)])
-
-    scored = documents.select("doc_id", score(F.col("text").cast("binary")).alias("s"))
-    scored = scored.select("doc_id", "s.*", F.monotonically_increasing_id().alias("row"))
-    scored = materialise(scored, new_work_folder(spark, "language-model"))
-    seen = F.coalesce("count", F.lit(0))
-    total = model.tokens + SMOOTHING * (model.distinct + 1)
-    others = (
-        scored.select("row", F.explode("others").alias("word"))
-        .join(words, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10((seen + SMOOTHING) / total)).alias("other_score"), F.count("count").alias("n_other"))
-    )
-    return scored.join(others, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_other", F.lit(0))).alias("n_known"),
-        (F.col("common_score") + F.coalesce("other_score", F.lit(0.0))).alias("base_score"),
-        "score",
+    parts, total = model.parts, model.tokens + SMOOTHING * (model.distinct + 1)
+
+    def read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's tokens, the pairs they end, and where its texts start."""
+        sizes = np.frombuffer(row["sizes"], np.int64)
+        text, ends = pa.decompress(row["text"], int(sizes.sum()), codec="zstd", asbytes=True), np.cumsum(sizes)
+        each = [tokens_of(text[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+        tokens = np.concatenate(each)
+        # Every text ends with END, which so stands before the next one's first word.
+        return tokens, pairs_of(np.append(END, tokens[:-1]), tokens), np.cumsum([0, *map(len, each[:-1])])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                columns = [pa.array(range(parts)), pa.array([row["block"]] * parts)]
+                for hashes in map(np.unique, read(row)[:2]):
+                    columns.append(pa.array([hashes[at].tobytes() for at in _cut(hashes, parts)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "words", "pairs"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        names, exact, bits = _joined(known["words"], np.uint64), _joined(known["counts"], np.int64), _joined(known["bits"], np.uint8)
+        hashes = _joined(asked["words"], np.uint64)
+        counts = np.zeros(len(hashes), np.int64)
+        if len(names):
+            at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
+            counts = np.where(names[at] == hashes, exact[at], 0)
+        columns = [asked["part"], asked["block"]]
+        for name, values in (("words", counts), ("pairs", read_levels(_joined(asked["pairs"], np.uint64), bits))):
+            ends = np.cumsum([len(blob) // 8 for blob in asked[name].to_pylist()], dtype=np.int64)
+            columns.append(pa.array([x.tobytes() for x in np.split(values, ends)[: len(ends)]], pa.binary()))
+        return pa.table(columns, ["part", "block", "counts", "levels"])
+
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = blocks.drop_columns(["ids"]).to_pylist()[0]
+        tokens, pairs, starts = read(row)
+        told = []
+        for hashes, column, kind in ((tokens, "counts", np.int64), (pairs, "levels", np.uint8)):
+            names, which = np.unique(hashes, return_inverse=True)
+            cuts, values = _cut(names, parts), np.zeros(len(names), kind)
+            for part, blob in zip(answers["part"].to_pylist(), answers[column].to_pylist(), strict=True):
+                values[cuts[part]] = np.frombuffer(blob, kind)
+            told.append(values[which])
+        count, seen = told[0], _counts_of(told[1])
+        own = (count + SMOOTHING) / total
+        before = np.append(0, count[:-1])
+        before[starts] = count[-1]  # of END
+        after = (seen + PRIOR * own) / (np.maximum(before, seen) + PRIOR)
+        columns = {
+            "doc_id": blocks["ids"].combine_chunks().flatten(),
+            "n_tokens": np.diff(np.append(starts, len(tokens))),
+            "n_known": np.add.reduceat(count > 0, starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(own), starts),
+            "score": np.add.reduceat(np.log10(after), starts),
+        }
+        return pa.table(columns)
+
+    blocks = text_blocks(documents)
+    asked = blocks.mapInArrow(ask, "part long, block long, words binary, pairs binary")
+    answers = asked.groupBy("part").cogroup(words.select("part", "bits", "words", "counts").groupBy("part"))
+    answers = answers.applyInArrow(answer, "part long, block long, counts binary, levels binary")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
     )
 
 

@@ -196,9 +196,10 @@ def test_documents_without_an_id_keep_their_passages(spark):
     assert Counter(found) == Counter(kept)
 
 
-@pytest.mark.parametrize("common", [20, 1 << 22])
-def test_language_model_scores(spark, monkeypatch, common):
-    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+@pytest.mark.parametrize("size", [2000, 1 << 22])
+def test_language_model_scores(spark, monkeypatch, size):
+    monkeypatch.setattr(language_model, "PART_BYTES", size // 4)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
     texts = invented_texts(count=200)
     docs = table(spark, texts)
     model, words = language_model.train(docs.where("doc_id % 5 > 0").select(F.col("text").cast("binary")))
@@ -206,12 +207,22 @@ def test_language_model_scores(spark, monkeypatch, common):
     for i, text in enumerate(tokens):
         counts.update(text if i % 5 else ())
     total = sum(counts.values())
+    pairs = Counter(p for i, t in enumerate(tokens) if i % 5 for p in zip([None, *t], t, strict=False))
+    wrong = 0
     for row in language_model.score_texts(docs, model, words).collect():
         mine = tokens[row.doc_id]
         base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in mine)
         assert (row.n_tokens, row.n_known) == (len(mine), sum(counts[t] > 0 for t in mine))
         assert row.base_score == pytest.approx(base)
         assert row.score < 0
+        score = 0.0
+        for pair in zip([None, *mine], mine, strict=False):
+            level = 2.0 ** math.floor(math.log2(pairs[pair])) if pairs[pair] else 0
+            own = (counts[pair[1]] + 0.1) / (total + 0.1 * (len(counts) + 1))
+            score += math.log10((level + 2 * own) / (max(counts[pair[0]], level) + 2))
+        assert row.score > score - 1e-6
+        wrong += row.score != pytest.approx(score)
+    assert wrong < len(texts) / 10  # the filter may read a few pairs too high
 
 
 def test_filter_never_reads_too_low(spark):
