@@ -74,3 +74,14 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+# A to Z become lower case; letters, digits and bytes beyond ASCII stay, the rest
+# separates words.
+_LETTERS_AND_DIGITS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII, with A to Z
+    lower-cased; a null text has none."""
+    return text.translate(_LETTERS_AND_DIGITS).split() if text else []
