@@ -31,7 +31,7 @@ TEXTS_PER_LANGUAGE = 1000
 STRETCHES_PER_TEXT = 4
 # The most frequent languages are learned, at most so many.
 LANGUAGES = 200
-STEPS = 400
+STEPS = 250
 BATCH = 128
 RATE = 0.01
 # Stretches that are read side by side, and characters of text held for them.
@@ -60,7 +60,7 @@ class Gru:
         state = np.zeros((text.shape[1], STATES), np.float32)
         found = np.empty((*text.shape, STATES), np.float32)
         for place, column in enumerate(text):
-            seen, kept = self.inputs[column], state @ self.states
+            seen, kept = self.inputs.take(column, axis=0), state @ self.states
             gates = _sigmoid(seen[:, : 2 * STATES] + kept[:, : 2 * STATES])
             update, reset = gates[:, :STATES], gates[:, STATES:]
             candidate = np.tanh(seen[:, 2 * STATES :] + reset * kept[:, 2 * STATES :])
@@ -86,9 +86,12 @@ class Gru:
             of_kept = np.hstack([of_update, of_reset, of_candidate * reset])
             by_states += state.T @ of_kept
             later = slope * update + of_kept @ self.states.T
-        one_hot = np.zeros((text.size, 256), np.float32)
-        one_hot[np.arange(text.size), text.ravel()] = 1
-        return [one_hot.T @ by_input.reshape(text.size, -1), by_states]
+        # Add up the slopes of equal bytes.
+        order = np.argsort(text, axis=None, kind="stable")
+        seen, first = np.unique(text.ravel()[order], return_index=True)
+        by_byte = np.zeros_like(self.inputs)
+        by_byte[seen] = np.add.reduceat(by_input.reshape(text.size, -1)[order], first)
+        return [by_byte, by_states]
 
 
 @dataclass
