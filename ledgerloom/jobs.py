@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import audits, checks, classify, joins, parse, registry
+from ledgerloom.operators import audits, changes, checks, classify, joins, parse, registry, repair
 from ledgerloom.operators.profile import file_facts, profile_files as _profile_files
 from ledgerloom.plans import reports
-from ledgerloom.plans.ingest import IngestSettings, ingest, profile_pairs
+from ledgerloom.plans.ingest import IngestSettings, decide, ingest, profile_pairs, write
 from ledgerloom.schemas import PARSED_ENTRY_COLUMNS
 from ledgerloom.session import materialise, new_work_folder
 from ledgerloom.sinks import jdbc
@@ -59,8 +59,24 @@ def _listed_facts(spark: SparkSession, folder: str, all_pairs: bool = False):
 
 
 # -- sources -----------------------------------------------------------------
+def _arrivals(spark: SparkSession, folder: str) -> tuple[DataFrame, SpineStore]:
+    """The registry, and a store whose quarantine has its rows with invalid ids."""
+    normal = _read_arrivals(read_table(spark, folder, "arrivals"))
+    store = SpineStore(spark, new_work_folder(spark, "arrivals"))
+    store.quarantine(normal.quarantine)
+    return normal.valid, store
+
+
 def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return _normal(spark, folder)
+    """The valid rows, normalised; the others go to a stored quarantine."""
+    return _arrivals(spark, folder)[0]
+
+
+def quarantine_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored quarantine after the registry was read twice."""
+    _, store = _arrivals(spark, folder)
+    store.quarantine(_read_arrivals(read_table(spark, folder, "arrivals")).quarantine)
+    return store.quarantined()
 
 
 def number_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,14 +343,19 @@ def diff_ingests(spark: SparkSession, folder: str) -> DataFrame:
 
     scattered = accepted_entries(t.book_lines.repartition(64), 1024)
     gathered = accepted_entries(t.book_lines.repartition(7, "path", "byte_offset"), DEFAULT_BLOCK_BYTES)
-    return joins.diff_rows(scattered, gathered).select("side", *PARSED_ENTRY_COLUMNS)
+    return changes.diff_ingests(scattered, gathered).select("side", *PARSED_ENTRY_COLUMNS)
 
 
 # -- the ingest and what it leaves -------------------------------------------
+def _store(spark: SparkSession, t: BookTables, work: str) -> SpineStore:
+    """A new store over the stored tables of ``t``."""
+    return SpineStore(spark, f"{work}/store", t.spine_headers, t.spine_entries, t.run_outcomes)
+
+
 def _run(spark: SparkSession, folder: str, settings: IngestSettings | None = None):
     t = BookTables.read(spark, folder)
     work = new_work_folder(spark, "ingest")
-    store = SpineStore(spark, f"{work}/store", t.spine_headers, t.spine_entries, t.run_outcomes)
+    store = _store(spark, t, work)
     run = ingest(spark, store, t.arrivals, t.book_files, t.book_lines, f"{work}/run", settings)
     return t, store, run
 
@@ -364,6 +385,36 @@ def reingest_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reingest_attempts(run, t.spine_headers, t.spine_entries, store)
 
 
+def entry_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that an ingest run added or changed."""
+    t = BookTables.read(spark, folder)
+    work = new_work_folder(spark, "changes")
+    store = _store(spark, t, work)
+    before = store.version()
+    ingest(spark, store, t.arrivals, t.book_files, t.book_lines, f"{work}/run")
+    return changes.entry_changes(*store.entries_since(before))
+
+
+def repair_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored entry table after it was repaired and rewritten."""
+    store = _store(spark, BookTables.read(spark, folder), new_work_folder(spark, "repair"))
+    store.rewrite_entries(lambda entries: repair.repair_entries(entries, AMOUNT_SCALE))
+    return store.entries()
+
+
+def ingest_twice_same_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """What is stored for each pair when two runs decide on the same tables before
+    either writes."""
+    t = BookTables.read(spark, folder)
+    work = new_work_folder(spark, "twice")
+    store = _store(spark, t, work)
+    runs = [f"{work}/{run}" for run in ("first", "second")]
+    decisions = [decide(spark, store, t.arrivals, t.book_files, t.book_lines, run) for run in runs]
+    for decision, run in zip(decisions, runs, strict=True):
+        write(spark, store, decision, run)
+    return reports.stored_rows(decisions[1].verdicts, store)
+
+
 def upsert_entries(spark: SparkSession, folder: str) -> DataFrame:
     _, store, _ = _run(spark, folder)
     return store.entries()
@@ -399,8 +450,10 @@ def ingest_books_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The registry read as a stream, ingested batch by batch."""
     t = BookTables.read(spark, folder)
     work = new_work_folder(spark, "stream")
-    store = SpineStore(spark, f"{work}/store", t.spine_headers, t.spine_entries, t.run_outcomes)
+    store = _store(spark, t, work)
     registry = f"{folder.rstrip('/')}/arrival[s].parquet"
-    query = start_ingest_stream(spark, registry, store, t.book_files, t.book_lines, f"{work}/stream")
+    query = start_ingest_stream(
+        spark, registry, store, lambda: (t.book_files, t.book_lines), f"{work}/stream"
+    )
     query.awaitTermination()
     return stream_verdicts(spark, f"{work}/stream")

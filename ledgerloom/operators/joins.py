@@ -55,11 +55,3 @@ def _text(column: str, field: str):
         # Two decimals, no grouping separators; NULL stays NULL.
         return F.col(column).cast("decimal(38,2)").cast("string")
     return F.col(column).cast("string")
-
-
-def diff_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows in one frame but not the other, counting multiplicity."""
-    return (
-        left.exceptAll(right).withColumn("side", F.lit("left"))
-        .unionByName(right.exceptAll(left).withColumn("side", F.lit("right")))
-    )

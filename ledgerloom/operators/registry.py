@@ -49,6 +49,15 @@ def latest_attempts(pending: DataFrame) -> DataFrame:
     return pending.join(top, ["arrival_id", "attempt"], "left_semi")
 
 
+def pending_pairs(arrivals: DataFrame, run_outcomes: DataFrame) -> DataFrame:
+    """The pairs that a run has to ingest: for each arrival its highest attempt,
+    if that is above every completed one.  An attempt below a completed one would
+    put an older delivery over a newer one, so it never runs."""
+    done = completed_pairs(run_outcomes).groupBy("arrival_id").agg(F.max("attempt").alias("_done"))
+    newer = arrivals.join(done, "arrival_id", "left").where("_done is null or attempt > _done")
+    return latest_attempts(newer.drop("_done"))
+
+
 def latest_outcomes(run_outcomes: DataFrame) -> DataFrame:
     """Per arrival: attempts recorded and the verdict of the latest one.
 

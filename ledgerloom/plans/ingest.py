@@ -1,6 +1,6 @@
 """The ingest run: from registered arrivals to verdicts and stored rows.
 
-    arrivals -> normalise -> skip completed -> latest attempt
+    arrivals -> normalise -> latest attempt, if above every completed one
              -> per-file profile
              -> verdicts (all checks, before any write)
              -> accepted only: place records, parse headers and entries
@@ -9,6 +9,11 @@
 The outcome is written last and marks a pair as completed.  A run stopped at
 any point is repaired by running again: pairs without an outcome are
 pending, and the upserts give the same rows when applied twice.
+
+Deciding and writing are steps of their own.  Another run may have recorded
+outcomes in between, so the write step takes only the pairs that are still
+pending by then: a second run that decided on the same state writes nothing, and
+an older attempt never goes over a newer one.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.checks import ACCEPTED, FATAL, judge
 from ledgerloom.operators.parse import parse_entries, parse_headers
 from ledgerloom.operators.profile import file_facts, pair_facts, profile_files
-from ledgerloom.operators.registry import latest_attempts, skip_completed
+from ledgerloom.operators.registry import pending_pairs
 from ledgerloom.schemas import PARSED_ENTRY_COLUMNS, PARSED_HEADER_COLUMNS
 from ledgerloom.session import broadcast_if_small, keep_keys, materialise
 from ledgerloom.sinks.store import SpineStore
@@ -57,7 +62,6 @@ class IngestRun:
     facts: DataFrame
     new_entries: DataFrame
     new_headers: DataFrame
-    quarantine: DataFrame
     now: datetime
 
 
@@ -77,6 +81,23 @@ def profile_pairs(
     return decoded_records(number_records(lines, block_bytes)), pair_facts(pairs, profile)
 
 
+@dataclass
+class Decision:
+    """What a run found before it writes: tables written under its work folder.
+
+    ``judged`` has every pending pair's facts and verdict, ``records`` those of
+    accepted books.
+    """
+
+    judged: DataFrame
+    records: DataFrame
+    settings: IngestSettings
+
+    @property
+    def verdicts(self) -> DataFrame:
+        return self.judged.select("arrival_id", "attempt", "verdict", "reason")
+
+
 def decide(
     spark: SparkSession,
     store: SpineStore,
@@ -84,22 +105,38 @@ def decide(
     book_files: DataFrame,
     book_lines: DataFrame,
     work: str,
-    settings: IngestSettings,
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Every check of every pending pair, before anything is written.
-
-    Returns (records of accepted books, facts with verdicts, quarantine,
-    accepted pairs), all of them tables written under ``work``.
-    """
+    settings: IngestSettings | None = None,
+) -> Decision:
+    """Every check of every pending pair, before anything is written."""
+    settings, work = settings or IngestSettings(), work.rstrip("/")
     normal = read_arrivals(arrivals)
-    quarantine = materialise(normal.quarantine, f"{work}/quarantine")
-    pending = latest_attempts(skip_completed(normal.valid, store.outcomes()))
-    pending = materialise(pending, f"{work}/pending")
+    store.quarantine(normal.quarantine)
+    pending = materialise(pending_pairs(normal.valid, store.outcomes()), f"{work}/pending")
     _, facts = profile_pairs(pending, book_files, book_lines, settings.block_bytes)
     judged = materialise(judge(facts, settings.v1_enabled), f"{work}/judged")
     accepted = judged.where(F.col("verdict") == ACCEPTED)
     records = materialise(placed_records(book_lines, accepted), f"{work}/records")
-    return records, judged, quarantine, accepted
+    return Decision(judged, records, settings)
+
+
+def parsed_rows(decision: Decision, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entries, headers) of accepted pairs."""
+    entries = parse_entries(records_of_pairs(accepted, decision.records), decision.settings.amount_scale)
+    return entries.select(*PARSED_ENTRY_COLUMNS), parse_headers(accepted).select(*PARSED_HEADER_COLUMNS)
+
+
+def write(spark: SparkSession, store: SpineStore, decision: Decision, work: str, now: datetime | None = None) -> IngestRun:
+    """Store what ``decision`` accepted and record its verdicts, for the pairs that
+    no other run completed since: entries, then headers, then the outcomes that
+    mark completion."""
+    now, recorded = now or datetime.now(timezone.utc), store.outcomes()
+    still = materialise(pending_pairs(decision.judged, recorded), f"{work.rstrip('/')}/written")
+    accepted = still.where(F.col("verdict") == ACCEPTED)
+    entries, headers = parsed_rows(decision, accepted)
+    store.upsert_entries(entries.drop("attempt"), now, accepted.select("arrival_id"))
+    store.upsert_headers(headers.drop("attempt"), now)
+    store.append_outcomes(outcome_rows(still, recorded, now))
+    return IngestRun(decision.verdicts, decision.judged, entries, headers, now)
 
 
 def ingest(
@@ -118,26 +155,10 @@ def ingest(
     ``on_decided``, if given, receives the run's verdicts after every check
     and before the first write, e.g. to record them durably.
     """
-    settings = settings or IngestSettings()
-    now = now or datetime.now(timezone.utc)
-    work = work.rstrip("/")
-
-    records, judged, quarantine, accepted = decide(
-        spark, store, arrivals, book_files, book_lines, work, settings
-    )
-    verdicts = judged.select("arrival_id", "attempt", "verdict", "reason")
+    decision = decide(spark, store, arrivals, book_files, book_lines, work, settings)
     if on_decided is not None:
-        on_decided(verdicts)
-    new_entries = parse_entries(
-        records_of_pairs(accepted, records), settings.amount_scale
-    ).select(*PARSED_ENTRY_COLUMNS)
-    new_headers = parse_headers(accepted).select(*PARSED_HEADER_COLUMNS)
-
-    # Entries, then headers, then the outcome that marks completion.
-    store.upsert_entries(new_entries.drop("attempt"), now, accepted.select("arrival_id"))
-    store.upsert_headers(new_headers.drop("attempt"), now)
-    store.append_outcomes(outcome_rows(verdicts, store.outcomes(), now))
-    return IngestRun(verdicts, judged, new_entries, new_headers, quarantine, now)
+        on_decided(decision.verdicts)
+    return write(spark, store, decision, work, now)
 
 
 def outcome_rows(verdicts: DataFrame, recorded: DataFrame, now: datetime) -> DataFrame:

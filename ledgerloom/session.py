@@ -41,6 +41,25 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/ledgerloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and ``path`` in its own form."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, place = file_system(spark, path)
+    return files.exists(place)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, hidden ones left out; none
+    if it doesn't exist."""
+    files, place = file_system(spark, folder)
+    names = [s.getPath().getName() for s in files.listStatus(place)] if files.exists(place) else []
+    return [n for n in names if not n.startswith(".")]
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``limit`` rows.
 

@@ -2,37 +2,54 @@
 
 Layout under ``root``::
 
-    entries/run=<n>/...   entry rows written by one upsert
-    headers/run=<n>/...   header rows written by one upsert
-    entries_listed/...    which run holds an arrival's entries
-    headers_listed/...    which run holds an arrival's header
-    outcomes/...          append-only verdict log
+    entries/run=<n>/...          entry rows written by one upsert
+    entries_listed/...           which run holds an arrival's entries
+    entries_runs/<n>             taken run numbers, empty files
+    entries_whole/run=<n>/...    the whole table, rewritten in one go
+    entries_covered/run=<n>/...  the runs whose rows that table includes
+    headers.../...               the same for headers
+    outcomes/...                 append-only verdict log
+    quarantine/...               registry rows whose id is not a UUID
 
 An upsert writes all rows of the arrivals it touches into a folder of its own
 and, as its last step, lists those arrivals.  Readers take an arrival's rows
-from the run listed last, so rows of an upsert that was stopped are never seen,
-and nothing stored is overwritten, moved or deleted.  Tables that existed before
-are read in place as the rows of arrivals that no run has listed.
+from the highest run listed, so rows of an upsert that was stopped are never
+seen, and nothing stored is overwritten, moved or deleted.  Run numbers are
+counted, not taken from a clock, so they have the order in which runs began
+whatever machine they ran on.
+
+Rewriting a table makes one folder of all its rows current; it counts from the
+moment its list of covered runs is complete.  Runs listed afterwards go over it.
+Tables that existed before the store are read in place, below everything.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.operators.merge import merge_entries, merge_headers, new_entries_stamped
-from ledgerloom.schemas import RUN_OUTCOMES, TX_ENTRY, TX_HEADER
-from ledgerloom.session import broadcast_if_small, keep_keys
+from ledgerloom.schemas import ARRIVALS, RUN_OUTCOMES, TX_ENTRY, TX_HEADER
+from ledgerloom.session import broadcast_if_small, file_system, keep_keys, names_in, path_exists
 
 # Entries of an arrival that are written by one task.
 ROWS_PER_FILE_BLOCK = 250_000
 LISTING = "arrival_id string, run long"
 
 
+class Version(NamedTuple):
+    """A state of the entry table: the rewritten table that it rests on (0 if
+    none) and the runs listed by then."""
+
+    whole: int
+    runs: frozenset[int]
+
+
 class SpineStore:
     """A store at ``root`` over the tables that existed before it, if any."""
 
@@ -60,27 +77,52 @@ class SpineStore:
     # -- reading -----------------------------------------------------------
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         """A folder of the store; empty while nothing has been written there."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not files.exists(path):
+        if not path_exists(self.spark, f"{self.root}/{name}"):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
-    def _rows(self, name: str, schema: StructType, of: DataFrame | None = None) -> DataFrame:
-        """Current rows of all arrivals, or of those in ``of`` (arrival_id)."""
-        before = self._before[name]
+    def _latest_whole(self, name: str) -> int:
+        """The number of the current rewritten table, 0 if there is none."""
+        covered = f"{self.root}/{name}_covered"
+        done = [r for r in names_in(self.spark, covered) if path_exists(self.spark, f"{covered}/{r}/_SUCCESS")]
+        return max(map(_number, done), default=0)
+
+    def _base(self, name: str, schema: StructType, whole: int) -> tuple[DataFrame, DataFrame]:
+        """(rows below all runs, listed runs that go over them)."""
         listed = self._read(f"{name}_listed", LISTING)
+        if not whole:
+            return self._before[name], listed
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}_whole/run={whole}")
+        covered = self.spark.read.schema("run long").parquet(f"{self.root}/{name}_covered/run={whole}")
+        return rows, listed.join(F.broadcast(covered), "run", "left_anti")  # one short row a run
+
+    def _rows(
+        self,
+        name: str,
+        schema: StructType,
+        of: DataFrame | None = None,
+        version: Version | None = None,
+        copies: bool = False,
+    ) -> DataFrame:
+        """Current rows of all arrivals, or of those in ``of`` (arrival_id), or
+        as they were in an earlier ``version``.  Rows that an earlier table holds
+        twice count once unless ``copies``."""
+        whole = version.whole if version else self._latest_whole(name)
+        before, listed = self._base(name, schema, whole)
+        if version is not None:
+            listed = listed.where(F.col("run").isin(*version.runs))
         written = self._read(name, StructType([*schema.fields, StructField("run", LongType())]))
         if of is not None:
             before, listed, written = (keep_keys(t, of, "arrival_id") for t in (before, listed, written))
         latest = listed.groupBy("arrival_id").agg(F.max("run").alias("run"))
-        # Rows that an earlier table holds twice count once.
-        before = before.join(latest, "arrival_id", "left_anti").dropDuplicates(["arrival_id", "id"])
+        before = before.join(latest, "arrival_id", "left_anti")
+        if not (copies or whole):
+            before = before.dropDuplicates(["arrival_id", "id"])
         current = written.join(latest, ["arrival_id", "run"], "left_semi")
         return before.unionByName(current.select(*schema.fieldNames()))
 
-    def entries(self, of: DataFrame | None = None) -> DataFrame:
-        return self._rows("entries", TX_ENTRY, of)
+    def entries(self, of: DataFrame | None = None, version: Version | None = None) -> DataFrame:
+        return self._rows("entries", TX_ENTRY, of, version)
 
     def headers(self, of: DataFrame | None = None) -> DataFrame:
         return self._rows("headers", TX_HEADER, of)
@@ -88,10 +130,40 @@ class SpineStore:
     def outcomes(self) -> DataFrame:
         return self._before["outcomes"].unionByName(self._read("outcomes", RUN_OUTCOMES))
 
+    def quarantined(self) -> DataFrame:
+        """Registry rows set aside so far, unchanged, each once."""
+        return self._read("quarantine", ARRIVALS).distinct()
+
+    def version(self) -> Version:
+        """The entry table as it is now, for ``entries`` and ``entries_since``."""
+        listed = self._read("entries_listed", LISTING).select("run").distinct()
+        runs = frozenset(r["run"] for r in listed.collect())  # one number a run
+        return Version(self._latest_whole("entries"), runs)
+
+    def entries_since(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        """(earlier, current) entries of the arrivals written since ``version``,
+        copies included; of all arrivals if the table was rewritten since."""
+        now, of = self.version(), None
+        if now.whole == version.whole:
+            listed = self._read("entries_listed", LISTING)
+            of = listed.where(F.col("run").isin(*now.runs - version.runs)).select("arrival_id")
+        return tuple(self._rows("entries", TX_ENTRY, of, v, copies=True) for v in (version, now))
+
     # -- writing -------------------------------------------------------------
+    def _new_run(self, name: str) -> int:
+        """A run number above all taken ones, taken for good by this call: of two
+        runs that begin at once, only one can create a number's file."""
+        taken = f"{self.root}/{name}_runs"
+        run = max(map(_number, names_in(self.spark, taken)), default=0) + 1
+        while True:
+            files, place = file_system(self.spark, f"{taken}/{run}")
+            if files.createNewFile(place):
+                return run
+            run += 1
+
     def _write(self, name: str, rows: DataFrame) -> int:
         """Write the rows of one run; they are not seen until they are listed."""
-        run = time.time_ns()
+        run = self._new_run(name)
         rows.write.mode("errorifexists").parquet(f"{self.root}/{name}/run={run}")
         return run
 
@@ -109,12 +181,13 @@ class SpineStore:
             return None
         stored = self.entries(touched)
         # One short row for each arrival that is delivered again.
-        known = broadcast_if_small(stored.select("arrival_id").distinct())
+        known = stored.select("arrival_id").distinct()
+        if known.isEmpty():  # so that ``new`` is computed once
+            return self._write("entries", _laid_out(new_entries_stamped(new, now)))
+        known = broadcast_if_small(known)
         rows = new_entries_stamped(new.join(known, "arrival_id", "left_anti"), now)
         rows = rows.unionByName(merge_entries(stored, new.join(known, "arrival_id", "left_semi"), now))
-        spread = F.floor(F.col("sequence") / ROWS_PER_FILE_BLOCK)
-        rows = rows.repartition("arrival_id", spread).sortWithinPartitions("arrival_id", "sequence")
-        return self._write("entries", rows)
+        return self._write("entries", _laid_out(rows))
 
     def upsert_entries(self, new: DataFrame, now: datetime, touched: DataFrame | None = None) -> None:
         """Merge ``new`` entries on (arrival_id, sequence) and store them.
@@ -128,6 +201,20 @@ class SpineStore:
         if run is not None:
             self._list("entries", run)
 
+    def rewrite_entries(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the whole entry table by ``change`` of it.
+
+        ``change`` gets every stored row, copies included.  Readers see the old
+        table or the new one, never a mix.  Earlier runs are not read again, so
+        this also gathers the files of many small runs.
+        """
+        version = self.version()
+        rows = change(self._rows("entries", TX_ENTRY, version=version, copies=True))
+        run = self._new_run("entries")
+        _laid_out(rows).write.mode("errorifexists").parquet(f"{self.root}/entries_whole/run={run}")
+        covered = self.spark.createDataFrame([(r,) for r in sorted(version.runs)], "run long")
+        covered.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/entries_covered/run={run}")
+
     def write_headers(self, new: DataFrame, now: datetime) -> int:
         """The first step of ``upsert_headers``; returns the run to list."""
         merged = merge_headers(self.headers(new.select("arrival_id")), new, now)
@@ -137,5 +224,22 @@ class SpineStore:
         """Merge ``new`` headers on arrival_id and store them."""
         self._list("headers", self.write_headers(new, now))
 
+    def quarantine(self, rows: DataFrame) -> None:
+        """Set registry rows aside; rows that are there already are not added."""
+        new = rows.select(*ARRIVALS.fieldNames()).subtract(self.quarantined())
+        if not new.isEmpty():
+            new.write.mode("append").parquet(f"{self.root}/quarantine")
+
     def append_outcomes(self, rows: DataFrame) -> None:
         rows.select(*RUN_OUTCOMES.fieldNames()).write.mode("append").parquet(f"{self.root}/outcomes")
+
+
+def _number(name: str) -> int:
+    """The run number at the end of a file or folder name."""
+    return int(name.rpartition("=")[2])
+
+
+def _laid_out(entries: DataFrame) -> DataFrame:
+    """Entries dealt over files by arrival, large arrivals over several."""
+    spread = F.floor(F.col("sequence") / ROWS_PER_FILE_BLOCK)
+    return entries.repartition("arrival_id", spread).sortWithinPartitions("arrival_id", "sequence")

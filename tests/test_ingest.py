@@ -51,7 +51,7 @@ def test_ingest_rerun_and_new_attempt(spark, scratch):
     run = ingest(spark, store, arrivals, files, lines, f"{scratch}/r1", now=NOW1)
     got = {r["arrival_id"]: r["verdict"] for r in run.verdicts.collect()}
     assert got == {uid(1): ACCEPTED, uid(2): FATAL, uid(3): TECHNICAL, uid(4): FATAL}
-    assert run.quarantine.count() == 1
+    assert [r["arrival_id"] for r in store.quarantined().collect()] == ["NOT-A-UUID"]
     entries = store.entries()
     assert entries.count() == 4
     assert entries.select("arrival_id").distinct().collect()[0][0] == uid(1)

@@ -16,13 +16,13 @@ def test_stream_resumes_and_equals_one_run(spark, scratch):
         spark.createDataFrame(part, arrivals.schema).coalesce(1).write.parquet(f"{registry}/r{i}")
     store = empty_store(spark, f"{scratch}/store")
     glob = f"{registry}/*/*.parquet"
-    q = start_ingest_stream(spark, glob, store, files, lines, f"{scratch}/s", max_files_per_trigger=1)
+    q = start_ingest_stream(spark, glob, store, lambda: (files, lines), f"{scratch}/s", max_files_per_trigger=1)
     q.awaitTermination()
     assert stream_verdicts(spark, f"{scratch}/s").count() == 4
 
     # Stopped; a new registry file lands; the restart resumes from the checkpoint.
     spark.createDataFrame(parts[2], arrivals.schema).coalesce(1).write.parquet(f"{registry}/r2")
-    q = start_ingest_stream(spark, glob, store, files, lines, f"{scratch}/s", max_files_per_trigger=1)
+    q = start_ingest_stream(spark, glob, store, lambda: (files, lines), f"{scratch}/s", max_files_per_trigger=1)
     q.awaitTermination()
     got = sorted(tuple(r) for r in stream_verdicts(spark, f"{scratch}/s").collect())
     assert got == sorted(tuple(r) for r in one_run.verdicts.collect())
