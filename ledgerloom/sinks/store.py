@@ -119,7 +119,7 @@ class SpineStore:
         if not (copies or whole):
             before = before.dropDuplicates(["arrival_id", "id"])
         current = written.join(latest, ["arrival_id", "run"], "left_semi")
-        return before.unionByName(current.select(*schema.fieldNames()))
+        return before.unionByName(current.drop("run")).select(*schema.fieldNames())
 
     def entries(self, of: DataFrame | None = None, version: Version | None = None) -> DataFrame:
         return self._rows("entries", TX_ENTRY, of, version)
