@@ -35,7 +35,9 @@ from ledgerloom.sinks.store import SpineStore
 from ledgerloom.sources.arrivals import read_arrivals
 from ledgerloom.sources.records import (
     DEFAULT_BLOCK_BYTES,
+    Lines,
     decoded_records,
+    lines_of,
     number_records,
     placed_records,
     records_of_pairs,
@@ -66,7 +68,7 @@ class IngestRun:
 
 
 def profile_pairs(
-    pairs: DataFrame, book_files: DataFrame, book_lines: DataFrame, block_bytes: int
+    pairs: DataFrame, book_files: DataFrame, book_lines: Lines, block_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered records of the pairs' files, and each pair's profile.
 
@@ -75,7 +77,7 @@ def profile_pairs(
     list is pushed into the scan (see ``keep_keys``).
     """
     paths = pairs.select("path").distinct()
-    lines = keep_keys(book_lines, paths, "path")
+    lines = lines_of(book_lines, paths)
     listing = keep_keys(book_files, paths, "path")
     profile = profile_files(listing, file_facts(lines))
     return decoded_records(number_records(lines, block_bytes)), pair_facts(pairs, profile)
@@ -103,7 +105,7 @@ def decide(
     store: SpineStore,
     arrivals: DataFrame,
     book_files: DataFrame,
-    book_lines: DataFrame,
+    book_lines: Lines,
     work: str,
     settings: IngestSettings | None = None,
 ) -> Decision:
@@ -144,7 +146,7 @@ def ingest(
     store: SpineStore,
     arrivals: DataFrame,
     book_files: DataFrame,
-    book_lines: DataFrame,
+    book_lines: Lines,
     work: str,
     settings: IngestSettings | None = None,
     now: datetime | None = None,

@@ -75,20 +75,25 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 PUSHED_VALUE_LIMIT = 10_000
 
 
+def short_list(keys: DataFrame, column: str) -> list | None:
+    """The distinct values of a column, or None if there are more than
+    ``PUSHED_VALUE_LIMIT``."""
+    few = keys.select(column).distinct().limit(PUSHED_VALUE_LIMIT + 1).collect()
+    return [r[0] for r in few if r[0] is not None] if len(few) <= PUSHED_VALUE_LIMIT else None
+
+
 def keep_keys(big: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``big`` whose ``column`` is among the values of ``keys``.
 
-    A short list of values (at most ``PUSHED_VALUE_LIMIT``, checked) becomes
-    an IN filter that reaches the Parquet scan, so a table clustered by the
-    column is read only where the values lie.  A longer list is a broadcast
-    semi join when it is small enough, else a shuffle semi join.
+    A short list of values becomes an IN filter that reaches the scan, so a
+    table clustered by the column is read only where the values lie.  A longer
+    list is a broadcast semi join when it is small enough, else a shuffle semi
+    join.
     """
-    values = keys.select(column).distinct()
-    few = values.limit(PUSHED_VALUE_LIMIT + 1).collect()
-    if len(few) <= PUSHED_VALUE_LIMIT:
-        wanted = [r[0] for r in few if r[0] is not None]
+    wanted = short_list(keys, column)
+    if wanted is not None:
         return big.where(F.col(column).isin(wanted))
-    return big.join(broadcast_if_small(values), column, "left_semi")
+    return big.join(broadcast_if_small(keys.select(column).distinct()), column, "left_semi")
 
 
 def materialise(df: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ is its rank by ``byte_offset`` within its path; the header is record 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ from ledgerloom.session import broadcast_if_small, keep_keys
 # than one block of one file, however large the file.
 DEFAULT_BLOCK_BYTES = 1 << 26
 
+# A table of lines, or a function that reads those of given paths.
+Lines = DataFrame | Callable[[DataFrame], DataFrame]
+
+
+def lines_of(lines: Lines, paths: DataFrame) -> DataFrame:
+    """The lines of the files in ``paths`` (path); other files are not read."""
+    return lines(paths) if callable(lines) else keep_keys(lines, paths, "path")
+
 
 def number_records(
     lines: DataFrame,
@@ -48,7 +58,7 @@ def decoded_records(numbered: DataFrame) -> DataFrame:
     )
 
 
-def placed_records(lines: DataFrame, books: DataFrame) -> DataFrame:
+def placed_records(lines: Lines, books: DataFrame) -> DataFrame:
     """Decoded records of ``books`` whose details all have one length.
 
     Such a record's index follows from its offset, so lines are neither
@@ -60,7 +70,7 @@ def placed_records(lines: DataFrame, books: DataFrame) -> DataFrame:
     index = F.when(F.col("byte_offset") == 0, 0).otherwise(
         F.floor(before / (F.col("min_detail_length") + 1)) + 1
     )
-    placed = keep_keys(lines, books, "path").join(broadcast_if_small(books), "path")
+    placed = lines_of(lines, books).join(broadcast_if_small(books), "path")
     return decoded_records(placed.withColumn("record_index", index.cast("long")))
 
 

@@ -30,13 +30,14 @@ from ledgerloom.plans.ingest import IngestSettings, ingest
 from ledgerloom.schemas import ARRIVALS, VERDICTS
 from ledgerloom.session import path_exists
 from ledgerloom.sinks.store import SpineStore
+from ledgerloom.sources.records import Lines
 
 
 def start_ingest_stream(
     spark: SparkSession,
     registry: str,
     store: SpineStore,
-    books: Callable[[], tuple[DataFrame, DataFrame]],
+    books: Callable[[], tuple[DataFrame, Lines]],
     work: str,
     settings: IngestSettings | None = None,
     max_files_per_trigger: int | None = None,
