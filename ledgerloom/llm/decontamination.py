@@ -2,9 +2,11 @@
 
 A text's fingerprints are the smallest k-gram hashes of its sliding windows,
 so any two texts that share 13 consecutive words share a fingerprint at the
-same place of the shared span.  Matching fingerprints of documents and
-benchmark items are extended over the neighbouring words, and only full
-13-word windows count.  An item of fewer words is one window of its own length.
+same place of the shared span.  Where a document has a fingerprint of the
+benchmark, the hit is extended to the 13-word windows around it, and those that
+are windows of an item count.  An item of fewer words is one window of its own
+length.  Windows are kept once each with their items, so a phrase that many items
+share costs a document no more memory than a rare one.
 
 The benchmark is taken in blocks of bounded size: each is sent to the workers
 and probed while documents are read, so documents are never shuffled.  Null and
@@ -60,77 +62,78 @@ def winnow(hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.n
     return chosen, grams[chosen]
 
 
+@dataclass
+class Windows:
+    """Distinct windows by their hashes, each with the items that hold it."""
+
+    hashes: np.ndarray  # sorted
+    first: np.ndarray  # a window's items start here; one more for the end
+    items: np.ndarray
+
+    @classmethod
+    def build(cls, hashes: list[np.ndarray], items: list[np.ndarray]) -> Windows:
+        hashes, items = np.concatenate(hashes), np.concatenate(items)
+        order = np.lexsort((items, hashes))
+        hashes, items = hashes[order], items[order]
+        again = np.zeros(len(hashes), bool)
+        again[1:] = (hashes[1:] == hashes[:-1]) & (items[1:] == items[:-1])
+        names, first = np.unique(hashes[~again], return_index=True)
+        return cls(names, np.append(first, np.count_nonzero(~again)), items[~again])
+
+    def find(self, hashes: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """The positions of ``hashes`` that are windows; ``holders`` (a flag for
+        each item) gets the items of all of them."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        found = np.flatnonzero(self.hashes[at] == hashes)
+        for window in np.unique(at[found]):
+            holders[self.items[self.first[window] : self.first[window + 1]]] = True
+        return found
+
+
 @dataclass
 class BenchmarkBlock:
-    """Items as one array of word hashes with an index of their fingerprints."""
+    """The windows of items by length, and the fingerprints of the full ones."""
 
-    words: np.ndarray
-    fingerprints: np.ndarray  # sorted
-    positions: np.ndarray  # of the fingerprints, in ``words``
-    items: np.ndarray  # the item of each word
     names: list[str]
-    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by length: sorted hashes, items
+    fingerprints: np.ndarray
+    windows: dict[int, Windows]
 
     @classmethod
     def build(cls, rows: list[tuple[str, bytes | None]]) -> BenchmarkBlock:
-        names = [name for name, _ in rows]
-        parts, places, prints, owners, short = [np.empty(0, np.uint64)], [], [], [], {}
-        at = 0
+        prints, by_length = [np.empty(0, np.uint64)], {}
         for number, (_, text) in enumerate(rows):
             words = item_words(text)
-            if 0 < len(words) < WINDOW_WORDS:
-                short.setdefault(len(words), []).append((gram_hashes(words, len(words))[0], number))
-                continue
-            chosen, found = winnow(words, WINDOW_WORDS, GRAM_WORDS)
-            places.append(chosen + at)
-            prints.append(found)
-            # A zero between items keeps windows from crossing them.
-            parts.append(np.append(words, np.uint64(0)))
-            owners.append(np.full(len(words) + 1, number))
-            at += len(words) + 1
-        places = np.concatenate([np.empty(0, np.int64), *places])
-        prints = np.concatenate([np.empty(0, np.uint64), *prints])
-        order = np.argsort(prints, kind="stable")
-        return cls(
-            np.concatenate(parts), prints[order], places[order],
-            np.concatenate([np.empty(0, np.int64), *owners]), names,
-            {n: tuple(np.array(x) for x in zip(*sorted(v), strict=True)) for n, v in short.items()},
-        )
+            length = min(len(words), WINDOW_WORDS)
+            if length:
+                hashes = gram_hashes(words, length)
+                held = by_length.setdefault(length, ([], []))
+                held[0].append(hashes)
+                held[1].append(np.full(len(hashes), number))
+                prints.append(winnow(words, WINDOW_WORDS, GRAM_WORDS)[1])
+        windows = {length: Windows.build(*held) for length, held in by_length.items()}
+        return cls([name for name, _ in rows], np.unique(np.concatenate(prints)), windows)
 
     def windows_in(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(starts, lengths, items) of the item windows that occur in a document."""
-        found = [self._long_windows(words)]
-        for length, (hashes, items) in self.short.items():
-            at, to = _matches(gram_hashes(words, length), hashes)
-            found.append((at, np.full(len(at), length), items[to]))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
-    def _long_windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        holders, starts, lengths = np.zeros(len(self.names), bool), [], []
+        for length, windows in self.windows.items():
+            # Fingerprints tell where to look for full windows.
+            near = self._near_hits(words) if length == WINDOW_WORDS else np.arange(len(words) - length + 1)
+            if len(near):
+                starts.append(near[windows.find(gram_hashes(words, length)[near], holders)])
+                lengths.append(np.full(len(starts[-1]), length))
+        none = [np.empty(0, np.int64)]
+        return np.concatenate(none + starts), np.concatenate(none + lengths), np.flatnonzero(holders)
+
+    def _near_hits(self, words: np.ndarray) -> np.ndarray:
+        """Starts of the full windows that contain a fingerprint of the benchmark."""
         chosen, prints = winnow(words, WINDOW_WORDS, GRAM_WORDS)
-        at, to = _matches(prints, self.fingerprints)
-        at, to = chosen[at], self.positions[to]
-        # Extend each hit over every window that contains the fingerprint.
-        reach = WINDOW_WORDS - GRAM_WORDS
-        steps = np.arange(-reach, WINDOW_WORDS)
-        mine, theirs = at[:, None] + steps, to[:, None] + steps
-        inside = (mine >= 0) & (mine < len(words)) & (theirs >= 0) & (theirs < len(self.words))
-        same = inside & (
-            words.take(mine, mode="clip") == self.words.take(theirs, mode="clip")
-        ) if len(at) else np.zeros((0, len(steps)), bool)
-        full = np.lib.stride_tricks.sliding_window_view(same, WINDOW_WORDS, axis=1).all(axis=2)
-        hit, step = np.nonzero(full)
-        starts = at[hit] + step - reach
-        return starts, np.full(len(starts), WINDOW_WORDS), self.items[to[hit]]
-
-
-def _matches(values: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (i, j) with values[i] == index[j]; ``index`` is sorted."""
-    low = np.searchsorted(index, values, "left")
-    some = np.flatnonzero(low < len(index))
-    some = some[index[low[some]] == values[some]]
-    low, counts = low[some], np.searchsorted(index, values[some], "right") - low[some]
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(some, counts), np.repeat(low, counts) + within
+        hits = chosen[np.isin(prints, self.fingerprints)]
+        reached = np.zeros(max(len(words) - WINDOW_WORDS + 1, 0), bool)
+        for step in range(WINDOW_WORDS - GRAM_WORDS + 1):
+            start = hits - step
+            reached[start[(start >= 0) & (start < len(reached))]] = True
+        return np.flatnonzero(reached)
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
@@ -181,7 +184,7 @@ def _probed(text: bytes | None, before: dict | None, block: BenchmarkBlock) -> d
     words = item_words(text)
     starts, lengths, items = block.windows_in(words)
     before = before or {"starts": [], "ends": [], "items": []}
-    names = {block.names[i] for i in np.unique(items)}
+    names = {block.names[i] for i in items}
     starts, ends = _merged(
         np.append(starts, np.array(before["starts"], np.int64)),
         np.append(starts + lengths, np.array(before["ends"], np.int64)),

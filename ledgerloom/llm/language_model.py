@@ -6,10 +6,11 @@ until one is missing gives its level, never too low.  A word's probability
 after another mixes the pair's count with the word's own probability, which
 comes from its exact count; an unseen word counts 0.
 
-The model is a table of parts, each with a filter for its pairs and the counts
-of its words.  Parts grow in number with the corpus and every pair is kept.
-Texts are scored in blocks: a block asks each part once for its distinct words
-and pairs, so no worker needs the whole model.
+The model has parts that grow in number with the corpus, and every pair is kept.
+Texts are read in blocks.  A block sends each part its distinct words and pairs
+once, with how often its training texts hold them; the part adds up the counts,
+builds its filter and answers every block from it in the same step.  So no worker
+needs the whole model and nothing is sent twice.
 
 Null texts read as empty ones.  Rows and ids may repeat; a row with a null id is
 training text.
@@ -18,7 +19,6 @@ training text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,6 @@ PROBES = 3
 SMOOTHING = 0.1
 # Weight of a word's own probability, in counts of the word before it.
 PRIOR = 2.0
-# Tokens that a counting task gathers before it hands their counts on.
-HELD = 1 << 22
 # Text scored at a time.
 BLOCK_BYTES = 8 << 20
 # Stands for the end of a text.
@@ -116,133 +114,100 @@ def _summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return names, np.bincount(which, counts, len(names)).astype(np.int64)
 
 
-@dataclass
-class LanguageModel:
-    """The totals of a model and its parts (part, bits, words, counts)."""
-
-    table: DataFrame
-    parts: int
-    tokens: int
-    distinct: int
-
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The lower edge of each pair's level, read part after part."""
-        cuts, levels = _cut(pairs, self.parts), np.zeros(len(pairs), np.uint8)
-        for row in self.table.select("part", "bits").toLocalIterator():
-            at = cuts[row["part"]]
-            levels[at] = read_levels(pairs[at], np.frombuffer(row["bits"], np.uint8))
-        return _counts_of(levels)
-
-
-def count_parts(texts: DataFrame, parts: int) -> DataFrame:
-    """(part, bits, words, counts, tokens, distinct) of a column of texts."""
-
-    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = [pairs_of(np.append(END, tokens[:-1]), tokens) for tokens in held]
-        columns = [pa.array(np.arange(parts))]
-        for hashes in (held, pairs):
-            names, counts = np.unique(np.concatenate(hashes), return_counts=True)
-            cuts = _cut(names, parts)
-            columns += [pa.array([x[at].tobytes() for at in cuts], pa.binary()) for x in (names, counts.astype(np.uint32))]
-        return pa.RecordBatch.from_arrays(columns, ["part", "words", "word_counts", "pairs", "pair_counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(tokens_of(text.as_py()))
-                size += len(held[-1])
-                if size >= HELD:
-                    yield rows(held)
-                    held, size = [], 0
-        if held:
-            yield rows(held)
-
-    def fill(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        words, counts = _summed(_joined(table["words"], np.uint64), _joined(table["word_counts"], np.uint32))
-        bits = build_filter(*_summed(_joined(table["pairs"], np.uint64), _joined(table["pair_counts"], np.uint32)))
-        row = {"part": key[0].as_py(), "bits": bits.tobytes(), "words": words.tobytes(), "counts": counts.tobytes()}
-        return pa.Table.from_pylist([row | {"tokens": int(counts.sum()), "distinct": len(words)}])
-
-    sent = texts.mapInArrow(count, "part long, words binary, word_counts binary, pairs binary, pair_counts binary")
-    return sent.groupBy("part").applyInArrow(fill, "part long, bits binary, words binary, counts binary, tokens long, distinct long")
-
-
-def train(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """The model of a column of texts, and its parts with every word's count."""
-    size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
-    parts = max(LEAST_PARTS, size // PART_BYTES + 1)
-    table = materialise(count_parts(texts, parts), new_work_folder(texts.sparkSession, "language-model"))
-    tokens, distinct = table.agg(F.sum("tokens"), F.sum("distinct")).first()
-    return LanguageModel(table, parts, tokens or 0, distinct or 0), table
-
-
 def text_blocks(documents: DataFrame) -> DataFrame:
-    """(block, ids, sizes, text): documents packed in blocks, written once."""
+    """Documents (doc_id, text, learned) packed in blocks, written once."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, held = [], [], 0
+        rows, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(*batch.columns, strict=True):
-                ids.append(doc_id)
-                texts.append(text.as_py() or b"")
-                held += len(texts[-1])
+            for doc_id, text, learned in zip(*batch.columns, strict=True):
+                rows.append((doc_id.as_py(), text.as_py() or b"", learned.as_py()))
+                held += len(rows[-1][1])
                 if held >= BLOCK_BYTES:
-                    yield row(ids, texts)
-                    ids, texts, held = [], [], 0
-        if ids:
-            yield row(ids, texts)
-
-    def row(ids: list[pa.Scalar], texts: list[bytes]) -> pa.RecordBatch:
-        listed = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array([i.as_py() for i in ids], ids[0].type))
-        sizes = np.array([len(t) for t in texts], np.int64).tobytes()
-        text = pa.compress(b"".join(texts), codec="zstd", asbytes=True)
-        return pa.RecordBatch.from_arrays([listed, pa.array([sizes]), pa.array([text])], ["ids", "sizes", "text"])
-
-    rows = documents.select("doc_id", F.col("text").cast("binary"))
-    packed = rows.mapInArrow(pack, f"ids array<{kind}>, sizes binary, text binary")
+                    yield block(rows, batch.schema.field(0).type)
+                    rows, held = [], 0
+        if rows:
+            yield block(rows, batch.schema.field(0).type)
+
+    def block(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        ids, texts, learned = zip(*rows, strict=True)
+        columns = {
+            "ids": pa.array([list(ids)], pa.list_(kind)),
+            "sizes": pa.array([np.array([len(t) for t in texts], np.int64).tobytes()]),
+            "learned": pa.array([np.array(learned, bool).tobytes()]),
+            "text": pa.array([pa.compress(b"".join(texts), codec="zstd", asbytes=True)]),
+            "bytes": pa.array([sum(map(len, texts))]),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    rows = documents.select("doc_id", F.col("text").cast("binary"), "learned")
+    packed = rows.mapInArrow(pack, f"ids array<{kind}>, sizes binary, learned binary, text binary, bytes long")
     packed = packed.withColumn("block", F.monotonically_increasing_id())
     return materialise(packed, new_work_folder(documents.sparkSession, "language-model"))
 
 
-def score_texts(documents: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) for every row."""
-    parts, total = model.parts, model.tokens + SMOOTHING * (model.distinct + 1)
-
-    def read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A block's tokens, the pairs they end, and where its texts start."""
-        sizes = np.frombuffer(row["sizes"], np.int64)
-        text, ends = pa.decompress(row["text"], int(sizes.sum()), codec="zstd", asbytes=True), np.cumsum(sizes)
-        each = [tokens_of(text[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-        tokens = np.concatenate(each)
-        # Every text ends with END, which so stands before the next one's first word.
-        return tokens, pairs_of(np.append(END, tokens[:-1]), tokens), np.cumsum([0, *map(len, each[:-1])])
+def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's tokens, the pairs they end, where its texts start, and which
+    tokens are learned from."""
+    sizes = np.frombuffer(row["sizes"], np.int64)
+    text, ends = pa.decompress(row["text"], int(sizes.sum()), codec="zstd", asbytes=True), np.cumsum(sizes)
+    each = [tokens_of(text[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+    tokens, lengths = np.concatenate(each), [len(t) for t in each]
+    # Every text ends with END, which so stands before the next one's first word.
+    pairs = pairs_of(np.append(END, tokens[:-1]), tokens)
+    return tokens, pairs, np.cumsum([0, *lengths[:-1]]), np.repeat(np.frombuffer(row["learned"], bool), lengths)
+
+
+def _fill_and_answer(asked: pa.Table) -> pa.Table:
+    """One part: the counts of its words and the levels of its pairs, for each
+    block that asks."""
+    words, pairs = _joined(asked["words"], np.uint64), _joined(asked["pairs"], np.uint64)
+    names, exact = _summed(words, _joined(asked["word_counts"], np.uint32))
+    known, counts = _summed(pairs, _joined(asked["pair_counts"], np.uint32))
+    bits = build_filter(known[counts > 0], counts[counts > 0])
+    columns = [asked["part"], asked["block"]]
+    for column, values in (("words", exact[np.searchsorted(names, words)]), ("pairs", read_levels(pairs, bits))):
+        ends = np.cumsum([len(blob) // 8 for blob in asked[column].to_pylist()], dtype=np.int64)
+        columns.append(pa.array([x.tobytes() for x in np.split(values, ends)[: len(ends)]], pa.binary()))
+    # Each part's totals stand in its first row.
+    first = np.arange(len(asked)) == 0
+    columns += [pa.array(first * int(exact.sum())), pa.array(first * int((exact > 0).sum()))]
+    return pa.table(columns, ["part", "block", "counts", "levels", "tokens", "distinct"])
+
+
+def score_texts(documents: DataFrame, learned: Column) -> tuple[DataFrame, int]:
+    """(doc_id, n_tokens, n_known, base_score, score) for every row, under a model
+    of the rows that are ``learned``, and the number of their tokens."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    blocks = text_blocks(documents.select("doc_id", "text", learned.alias("learned")))
+    parts = max(LEAST_PARTS, (blocks.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES + 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                columns = [pa.array(range(parts)), pa.array([row["block"]] * parts)]
-                for hashes in map(np.unique, read(row)[:2]):
-                    columns.append(pa.array([hashes[at].tobytes() for at in _cut(hashes, parts)], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "words", "pairs"])
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        names, exact, bits = _joined(known["words"], np.uint64), _joined(known["counts"], np.int64), _joined(known["bits"], np.uint8)
-        hashes = _joined(asked["words"], np.uint64)
-        counts = np.zeros(len(hashes), np.int64)
-        if len(names):
-            at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
-            counts = np.where(names[at] == hashes, exact[at], 0)
-        columns = [asked["part"], asked["block"]]
-        for name, values in (("words", counts), ("pairs", read_levels(_joined(asked["pairs"], np.uint64), bits))):
-            ends = np.cumsum([len(blob) // 8 for blob in asked[name].to_pylist()], dtype=np.int64)
-            columns.append(pa.array([x.tobytes() for x in np.split(values, ends)[: len(ends)]], pa.binary()))
-        return pa.table(columns, ["part", "block", "counts", "levels"])
+                tokens, pairs, _, learned = _read_block(row)
+                columns = [np.arange(parts), np.full(parts, row["block"])]
+                for hashes in (tokens, pairs):
+                    names, counts = _summed(hashes, learned)
+                    cuts = _cut(names, parts)
+                    columns += [[x[at].tobytes() for at in cuts] for x in (names, counts.astype(np.uint32))]
+                yield pa.RecordBatch.from_arrays(
+                    list(map(pa.array, columns)), ["part", "block", "words", "word_counts", "pairs", "pair_counts"]
+                )
+
+    asked = blocks.select("block", "sizes", "learned", "text").mapInArrow(
+        ask, "part long, block long, words binary, word_counts binary, pairs binary, pair_counts binary"
+    )
+    answers = asked.groupBy("part").applyInArrow(
+        _fill_and_answer, "part long, block long, counts binary, levels binary, tokens long, distinct long"
+    )
+    answers = materialise(answers, new_work_folder(documents.sparkSession, "language-model"))
+    tokens, distinct = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
+    total = tokens + SMOOTHING * (distinct + 1)
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        row = blocks.drop_columns(["ids"]).to_pylist()[0]
-        tokens, pairs, starts = read(row)
+        tokens, pairs, starts, _ = _read_block(blocks.drop_columns(["ids"]).to_pylist()[0])
         told = []
         for hashes, column, kind in ((tokens, "counts", np.int64), (pairs, "levels", np.uint8)):
             names, which = np.unique(hashes, return_inverse=True)
@@ -264,14 +229,11 @@ def score_texts(documents: DataFrame, model: LanguageModel, words: DataFrame) ->
         }
         return pa.table(columns)
 
-    blocks = text_blocks(documents)
-    asked = blocks.mapInArrow(ask, "part long, block long, words binary, pairs binary")
-    answers = asked.groupBy("part").cogroup(words.select("part", "bits", "words", "counts").groupBy("part"))
-    answers = answers.applyInArrow(answer, "part long, block long, counts binary, levels binary")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    answers = answers.select("part", "block", "counts", "levels")
+    scored = blocks.drop("bytes").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
     )
+    return scored, tokens
 
 
 def held_out(doc_id: Column) -> Column:
@@ -282,14 +244,13 @@ def held_out(doc_id: Column) -> Column:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a model of nine tenths of them."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    training = documents.where(~held_out(F.col("doc_id"))).select(F.col("text").cast("binary"))
-    model, words = train(training)
-    return score_texts(documents, model, words).select(
+    scored, tokens = score_texts(documents, ~held_out(F.col("doc_id")))
+    return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

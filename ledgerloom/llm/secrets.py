@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,20 @@ from ledgerloom.session import materialise, new_work_folder
 
 KEY_RUN = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 # Names that a credential is assigned to, and words that announce other codes.
-NAMES = rb"token|secret|passw|api.?key|credential|bearer|private.?key"
+NAMES = rb"token|secret|passw|passphrase|pwd|api.?key|credential|bearer|private.?key"
 CREDENTIAL_NAMES = re.compile(NAMES, re.I)
-# A quoted value, or an unbroken one up to the next parameter of a URL; searched
-# in lower-case text.
+# A whole name with one of these in it.  What is matched is never given back, so
+# long runs of names take no longer than other text.
+_NAME = rb"(?<![\w.-])(?>[\w.-]*?(?:" + NAMES + rb"))[\w.-]*+"
+_QUOTED = rb"\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'"
+# A quoted value, an unbroken one up to the next parameter of a URL, or the text
+# between a name's tags; searched in lower-case text.
 NAMED_VALUE = re.compile(
-    rb"(?:" + NAMES + rb")[\w.-]{0,40}[\"'\]]{0,2}\s{0,8}(?::=|=>|[:=])\s{0,8}"
-    rb"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|((?:(?!&[\w.-]+=)[^\s\"'])+))"
+    _NAME + rb"(?:[\"'\])]*+\s*+(?::=|=>|[:=])\s*+(?:" + _QUOTED + rb"|(?P<bare>(?:(?!&[\w.-]+=)[^\s\"'])+))"
+    rb"|>([^<>\n]+)</)"
 )
+# The value after a command's option.
+OPTION_VALUE = re.compile(rb"(?<!\S)(?=--)" + _NAME + rb"\s++(?:" + _QUOTED + rb"|(?P<bare>[^\s\"'-][^\s\"']*))")
 # How well-known services begin the keys that they issue.
 ISSUED = re.compile(rb"A[KS]IA[A-Z0-9]{16}|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_")
 URL_PASSWORD = re.compile(rb"://[^\s/:@]*:([^\s/]+)@")
@@ -50,7 +57,7 @@ TRAINING_FINDINGS = 20_000
 TRAINING_PARTS = 4
 # Steps in which a share of the findings is drawn.
 DRAWS = 1 << 40
-DICTIONARY_WORDS = 5000
+DICTIONARY_WORDS = 50_000
 TREES, DEPTH = 15, 5
 PLACEHOLDER = "[SECRET]"
 FINDINGS = "array<struct<start:int,length:int,probability:double>>"
@@ -81,10 +88,16 @@ def _is_words(run: bytes, dictionary: frozenset[bytes]) -> bool:
     """Whether a run of letters is a chain of dictionary words."""
     reached = [True] + [False] * len(run)
     for end in range(3, len(run) + 1):
-        reached[end] = any(reached[end - n] and run[end - n : end] in dictionary for n in range(3, min(end, 12) + 1))
+        longest = min(end, _longest(dictionary))
+        reached[end] = any(reached[end - n] and run[end - n : end] in dictionary for n in range(3, longest + 1))
     return reached[-1]
 
 
+@lru_cache(maxsize=1)
+def _longest(dictionary: frozenset[bytes]) -> int:
+    return max(map(len, dictionary), default=0)
+
+
 @dataclass
 class Forest:
     """The trees as arrays over nodes; a leaf leads to itself."""
@@ -147,7 +160,7 @@ def train_forest(findings: DataFrame, rows: int = TRAINING_FINDINGS) -> Forest:
 
 def common_words(documents: DataFrame, text_column: str = "text") -> frozenset[bytes]:
     """The words of at least three letters that occur in the most texts."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{3,12}"), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{3,}"), F.lit(0)))
     counted = documents.select(F.explode(words).alias("word")).groupBy("word").count()
     top = counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     return frozenset(r["word"].encode() for r in top)
@@ -158,9 +171,11 @@ def candidates_in(text: bytes | None) -> list[tuple[int, int, bool]]:
     as issued keys do, for each candidate in order; none overlap."""
     text = text or b""
     given = []
-    for match in sorted([*URL_PASSWORD.finditer(text), *NAMED_VALUE.finditer(text.lower())], key=re.Match.start):
+    folded = text.lower()
+    matches = [*URL_PASSWORD.finditer(text), *NAMED_VALUE.finditer(folded), *OPTION_VALUE.finditer(folded)]
+    for match in sorted(matches, key=re.Match.start):
         start, end = match.span(match.lastindex)
-        if match.re is NAMED_VALUE and match.lastindex == 3:
+        if match.lastgroup == "bare":
             end = start + len(text[start:end].rstrip(CLOSING))
         if start < end and (not given or match.start() >= given[-1][2]):
             given.append((match.start(), start, end))

@@ -11,6 +11,8 @@ import math
 import os
 import random
 import string
+import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -126,6 +128,25 @@ def test_bit_sliced_distances():
         assert found == {(i, j) for i, j in zip(*np.nonzero(near), strict=True) if i < j}
 
 
+def test_crowded_benchmark_phrases_take_little_memory():
+    """Items that share a phrase, and texts of one word, against marks made one
+    window at a time."""
+    shared = b"what is the right answer to the question below about the number of things in"
+    questions = b" ".join(b"q%d %s" % (i, shared) for i in range(100))
+    crowd = [(str(i), b"x%d " % i + shared) for i in range(14_000)]
+    for text, items, hit, named in [
+        (questions, crowd, 1500, 14_000), (b"w " * 4000, [("a", b"w " * 2000)], 4000, 1),
+        (b"w " * 20_000, [("a", b"w " * 2000), ("b", b"w w"), ("c", b"v")], 20_000, 2),
+    ]:
+        block = decontamination.BenchmarkBlock.build(items)
+        tracemalloc.start()
+        found = decontamination._probed(text, None, block)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert sum(found["ends"]) - sum(found["starts"]) == hit and len(found["items"]) == named
+        assert peak < 50 << 20
+
+
 @pytest.mark.parametrize("block_bytes", [300, 1 << 20])
 def test_contaminated_words(spark, block_bytes):
     texts = invented_texts()
@@ -202,14 +223,15 @@ def test_language_model_scores(spark, monkeypatch, size):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
     texts = invented_texts(count=200)
     docs = table(spark, texts)
-    model, words = language_model.train(docs.where("doc_id % 5 > 0").select(F.col("text").cast("binary")))
+    scored, learned = language_model.score_texts(docs, F.col("doc_id") % 5 > 0)
     counts, tokens = Counter(), [(t or "").encode().lower().split() + [None] for t in texts]
     for i, text in enumerate(tokens):
         counts.update(text if i % 5 else ())
     total = sum(counts.values())
+    assert learned == total
     pairs = Counter(p for i, t in enumerate(tokens) if i % 5 for p in zip([None, *t], t, strict=False))
     wrong = 0
-    for row in language_model.score_texts(docs, model, words).collect():
+    for row in scored.collect():
         mine = tokens[row.doc_id]
         base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in mine)
         assert (row.n_tokens, row.n_known) == (len(mine), sum(counts[t] > 0 for t in mine))
@@ -225,16 +247,17 @@ def test_language_model_scores(spark, monkeypatch, size):
     assert wrong < len(texts) / 10  # the filter may read a few pairs too high
 
 
-def test_filter_never_reads_too_low(spark):
-    texts = invented_texts()
-    model, _ = language_model.train(table(spark, texts).select(F.col("text").cast("binary")))
-    counts: Counter = Counter()
-    for text in texts:
-        tokens = language_model.tokens_of(None if text is None else text.encode())
-        counts.update(language_model.pairs_of(np.append(language_model.END, tokens[:-1]), tokens).tolist())
-    read = model.pair_counts(np.array(list(counts), np.uint64))
-    level = 2.0 ** np.floor(np.log2(list(counts.values())))
-    assert (read >= level).all() and (read == level).mean() > 0.99
+def test_filter_never_reads_too_low():
+    rng = np.random.default_rng(1)
+    pairs = np.unique(rng.integers(0, 1 << 63, 20_000, np.uint64))
+    rng.shuffle(pairs)
+    counts = rng.zipf(1.5, len(pairs)).clip(1, 1 << 30)
+    known = slice(0, len(pairs) // 2)
+    bits = language_model.build_filter(pairs[known], counts[known])
+    levels = language_model.read_levels(pairs, bits)
+    expected = np.floor(np.log2(counts[known])) + 1
+    assert (levels[known] >= expected).all() and (levels[known] == expected).mean() > 0.99
+    assert (levels[len(pairs) // 2 :] == 0).mean() > 0.99
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -286,6 +309,11 @@ def test_credentials_of_any_length_and_signs(spark, monkeypatch):
         ("api_key='", "wJalrXUtnFEMIKbPxRfiCY", "' is"),
         ("u?token=", "a1B2c3", "&page=2"),
         ("{'secret_key': '", "k3 y!9 x", "'}"),
+        ("password         = \"", "Tr0ub4dor3", '"'),
+        ("the_password_of_the_database_that_the_reports_are_read_from = ", "Tr0ub4dor3", ""),
+        ('pwd = "', "Tr0ub4dor3", '"'),
+        ("<password>", "Tr0ub4dor3", "</password>"),
+        ("login --password ", "Tr0ub4dor3", " --now"),
     ]
     plain = ["The secret: words of a story", "token = words", "at 10:30 see http://host:80/a@b", "x" * 30, "max_tokens = 4096"]
     for start, value, end in given:
@@ -309,6 +337,13 @@ def test_credentials_of_any_length_and_signs(spark, monkeypatch):
     assert [found[i] for i in range(len(texts))] == clean
 
 
+def test_long_runs_of_names_take_no_longer_than_other_text():
+    started = time.perf_counter()
+    for text in (b"token" * 100_000, b"token " * 100_000, b"token" + b" " * 500_000, b"--pwd" * 100_000):
+        assert len(secrets.candidates_in(text)) <= 1
+    assert time.perf_counter() - started < 10
+
+
 def test_many_equal_findings_leave_both_labels_in_the_sample(spark):
     # Made-up features: few distinct numbers, many distinct credentials.
     number = [16.0, 0.0, 1.0, 0.5, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0]
@@ -374,5 +409,4 @@ def test_empty_documents(spark):
     assert decontamination.drop_contaminated(empty, benchmark).columns == empty.columns
     assert secrets.redact_secrets(empty).count() == 0
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
-    model, words = language_model.train(empty.select(F.col("text").cast("binary")))
-    assert language_model.score_texts(empty, model, words).count() == 0
+    assert language_model.score_texts(empty, F.lit(True))[0].count() == 0
