@@ -13,8 +13,9 @@ columns may have any name.
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +30,17 @@ from ledgerloom.session import materialise, new_work_folder
 KEY_RUN = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 # Names that a credential is assigned to, and words that announce other codes.
 NAMES = rb"token|secret|passw|passphrase|pwd|api.?key|credential|bearer|private.?key"
-CREDENTIAL_NAMES = re.compile(NAMES, re.I)
-# A whole name with one of these in it.  What is matched is never given back, so
-# long runs of names take no longer than other text.
-_NAME = rb"(?<![\w.-])(?>[\w.-]*?(?:" + NAMES + rb"))[\w.-]*+"
+CREDENTIAL_NAMES, LOWER_NAMES = re.compile(NAMES, re.I), re.compile(NAMES)
+NAME_SIGNS = frozenset(string.ascii_lowercase + string.digits + "_.-")
 _QUOTED = rb"\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'"
-# A quoted value, an unbroken one up to the next parameter of a URL, or the text
-# between a name's tags; searched in lower-case text.
+# What follows a name in lower-case text: a quoted value, an unbroken one up to the
+# next parameter of a URL, or the text between the name's tags.
+NAME_REST = re.compile(rb"[\w.-]*+")
 NAMED_VALUE = re.compile(
-    _NAME + rb"(?:[\"'\])]*+\s*+(?::=|=>|[:=])\s*+(?:" + _QUOTED + rb"|(?P<bare>(?:(?!&[\w.-]+=)[^\s\"'])+))"
-    rb"|>([^<>\n]+)</)"
+    rb"(?:[\"'\])]*+\s*+(?::=|=>|[:=])\s*+(?:" + _QUOTED + rb"|(?P<bare>(?:(?!&[\w.-]+=)[^\s\"'])+))|>([^<>\n]+)</)"
 )
 # The value after a command's option.
-OPTION_VALUE = re.compile(rb"(?<!\S)(?=--)" + _NAME + rb"\s++(?:" + _QUOTED + rb"|(?P<bare>[^\s\"'-][^\s\"']*))")
+OPTION_VALUE = re.compile(rb"\s++(?:" + _QUOTED + rb"|(?P<bare>[^\s\"'-][^\s\"']*))")
 # How well-known services begin the keys that they issue.
 ISSUED = re.compile(rb"A[KS]IA[A-Z0-9]{16}|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_")
 URL_PASSWORD = re.compile(rb"://[^\s/:@]*:([^\s/]+)@")
@@ -63,7 +62,15 @@ PLACEHOLDER = "[SECRET]"
 FINDINGS = "array<struct<start:int,length:int,probability:double>>"
 
 
-def describe(text: bytes, start: int, end: int, named: bool, path: bytes, dictionary: frozenset[bytes]) -> list[float]:
+@dataclass
+class Dictionary:
+    """Common words and their lengths, which are few."""
+
+    words: frozenset[bytes]
+    lengths: list[int]
+
+
+def describe(text: bytes, start: int, end: int, named: bool, path: bytes, dictionary: Dictionary) -> list[float]:
     """The features of the candidate at ``start`` to ``end``; ``named`` if its
     place or its beginning is a credential's."""
     value, before = text[start:end], text[max(0, start - NEIGHBOURHOOD_BYTES) : start]
@@ -84,20 +91,19 @@ def describe(text: bytes, start: int, end: int, named: bool, path: bytes, dictio
     ]
 
 
-def _is_words(run: bytes, dictionary: frozenset[bytes]) -> bool:
+def _is_words(run: bytes, dictionary: Dictionary) -> bool:
     """Whether a run of letters is a chain of dictionary words."""
     reached = [True] + [False] * len(run)
     for end in range(3, len(run) + 1):
-        longest = min(end, _longest(dictionary))
-        reached[end] = any(reached[end - n] and run[end - n : end] in dictionary for n in range(3, longest + 1))
+        for n in dictionary.lengths:
+            if n > end:
+                break
+            if reached[end - n] and run[end - n : end] in dictionary.words:
+                reached[end] = True
+                break
     return reached[-1]
 
 
-@lru_cache(maxsize=1)
-def _longest(dictionary: frozenset[bytes]) -> int:
-    return max(map(len, dictionary), default=0)
-
-
 @dataclass
 class Forest:
     """The trees as arrays over nodes; a leaf leads to itself."""
@@ -158,12 +164,35 @@ def train_forest(findings: DataFrame, rows: int = TRAINING_FINDINGS) -> Forest:
     return _flatten(forest.trees)
 
 
-def common_words(documents: DataFrame, text_column: str = "text") -> frozenset[bytes]:
+def common_words(documents: DataFrame, text_column: str = "text") -> Dictionary:
     """The words of at least three letters that occur in the most texts."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{3,}"), F.lit(0)))
     counted = documents.select(F.explode(words).alias("word")).groupBy("word").count()
     top = counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
-    return frozenset(r["word"].encode() for r in top)
+    words = frozenset(r["word"].encode() for r in top)
+    return Dictionary(words, sorted(set(map(len, words))))
+
+
+def _named_values(text: bytes) -> Iterator[tuple[int, int, int]]:
+    """For each value given to a credential's name, where the name begins and where
+    the value starts and ends.  Each name is read once, however long it is."""
+    folded, at = text.lower(), 0
+    for word in LOWER_NAMES.finditer(folded):
+        begin = word.start()
+        if begin < at:
+            continue
+        while begin > at and chr(folded[begin - 1]) in NAME_SIGNS:
+            begin -= 1
+        at = NAME_REST.match(folded, word.end()).end()
+        found = NAMED_VALUE.match(folded, at)
+        if not found and folded.startswith(b"--", begin) and not folded[max(begin - 1, 0) : begin].strip():
+            found = OPTION_VALUE.match(folded, at)
+        if found:
+            start, end = found.span(found.lastindex)
+            if found.lastgroup == "bare":
+                end = start + len(text[start:end].rstrip(CLOSING))
+            at = found.end()
+            yield begin, start, end
 
 
 def candidates_in(text: bytes | None) -> list[tuple[int, int, bool]]:
@@ -171,14 +200,10 @@ def candidates_in(text: bytes | None) -> list[tuple[int, int, bool]]:
     as issued keys do, for each candidate in order; none overlap."""
     text = text or b""
     given = []
-    folded = text.lower()
-    matches = [*URL_PASSWORD.finditer(text), *NAMED_VALUE.finditer(folded), *OPTION_VALUE.finditer(folded)]
-    for match in sorted(matches, key=re.Match.start):
-        start, end = match.span(match.lastindex)
-        if match.lastgroup == "bare":
-            end = start + len(text[start:end].rstrip(CLOSING))
-        if start < end and (not given or match.start() >= given[-1][2]):
-            given.append((match.start(), start, end))
+    in_urls = ((m.start(), *m.span(1)) for m in URL_PASSWORD.finditer(text))
+    for before, start, end in sorted([*in_urls, *_named_values(text)]):
+        if start < end and (not given or before >= given[-1][2]):
+            given.append((before, start, end))
     found, at = [], 0
     for before, start, end in [*given, (len(text), 0, 0)]:
         found += [(*run.span(), bool(ISSUED.match(run[0]))) for run in KEY_RUN.finditer(text, at, before)]
@@ -187,7 +212,7 @@ def candidates_in(text: bytes | None) -> list[tuple[int, int, bool]]:
     return found
 
 
-def label_sure_findings(documents: DataFrame, dictionary: frozenset[bytes], path_column: str) -> DataFrame:
+def label_sure_findings(documents: DataFrame, dictionary: Dictionary, path_column: str) -> DataFrame:
     """Findings (features, secret, draw) that need no reviewer: a value of letters and
     digits assigned to a credential name is a secret; a plain number, a chain of
     words or a value announced as another code is none."""
@@ -212,7 +237,7 @@ def label_sure_findings(documents: DataFrame, dictionary: frozenset[bytes], path
 class SecretScanner:
     """Finds secrets in text columns with a trained forest."""
 
-    def __init__(self, spark: SparkSession, forest: Forest, dictionary: frozenset[bytes]):
+    def __init__(self, spark: SparkSession, forest: Forest, dictionary: Dictionary):
         shared = spark.sparkContext.broadcast((forest, dictionary))  # a few thousand short rows
 
         def judged(text: bytes | None, path: bytes) -> list[tuple[int, int, float]]:
