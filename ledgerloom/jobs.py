@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import audits, changes, checks, classify, joins, parse, registry, repair
+from ledgerloom.operators import audits, changes, checks, classify, faults, joins, parse, registry, repair, statements
 from ledgerloom.operators.profile import file_facts, profile_files as _profile_files
 from ledgerloom.plans import reports
 from ledgerloom.plans.ingest import IngestSettings, decide, ingest, profile_pairs, write
@@ -218,6 +218,15 @@ def decide_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return checks.decide_verdicts(facts)
 
 
+def book_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """All faults of the pending books that are not accepted, for their senders."""
+    t = BookTables.read(spark, folder)
+    work = new_work_folder(spark, "faults")
+    pending = materialise(registry.pending_pairs(_normal(spark, folder), t.run_outcomes), f"{work}/pending")
+    _, facts = profile_pairs(pending, t.book_files, t.book_lines, DEFAULT_BLOCK_BYTES)
+    return faults.book_faults(materialise(checks.judge(facts), f"{work}/judged"), t.book_lines)
+
+
 def keep_accepted(spark: SparkSession, folder: str) -> DataFrame:
     t = BookTables.read(spark, folder)
     pairs = _normal(spark, folder)
@@ -300,6 +309,10 @@ def stale_trailing_entries(spark: SparkSession, folder: str) -> DataFrame:
     return audits.stale_trailing_entries(*_spine(spark, folder))
 
 
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.account_statements(*_spine(spark, folder), new_work_folder(spark, "statements"))
+
+
 def check_constraints_headers(spark: SparkSession, folder: str) -> DataFrame:
     return audits.check_constraints_headers(read_table(spark, folder, "spine_headers"))
 

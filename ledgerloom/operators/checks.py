@@ -24,6 +24,7 @@ REASON_MISSING = "file not found"
 REASON_EMPTY = "empty file"
 REASON_SHORT_HEADER = "header shorter than attested content length 109"
 REASON_V1_DISABLED = "V1 layout fails closed in production (A-2)"
+UNKNOWN_LENGTH = "detail LRECL %d matches no layout"
 REASON_FRAMING = "mixed record lengths"
 REASON_V1_DETAILS = "V1 details disabled"
 REASON_BAD_VERSION = "bad version"
@@ -57,7 +58,7 @@ def unknown_length() -> Column:
 
 
 def unknown_length_reason() -> Column:
-    return F.format_string("detail LRECL %d matches no layout", F.col("first_unknown_length"))
+    return F.format_string(UNKNOWN_LENGTH, F.col("first_unknown_length"))
 
 
 def bad_version() -> Column:
@@ -100,10 +101,14 @@ def filename_reason() -> Column:
     )
 
 
+def size_differs() -> Column:
+    """The lines don't add up to the file, whether or not its last LF is missing."""
+    return F.col("listed") & ~(F.col("size_bytes") - F.col("line_bytes")).isin(0, -1)
+
+
 def framing_broken() -> Column:
     mixed = F.coalesce(F.col("min_detail_length") != F.col("max_detail_length"), F.lit(False))
-    gap = F.col("size_bytes") - F.col("line_bytes")
-    return F.col("listed") & (mixed | ~gap.isin(0, -1))
+    return (F.col("listed") & mixed) | size_differs()
 
 
 def v1_details(v1_enabled: bool) -> Column:
