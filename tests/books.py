@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import ARRIVALS, BOOK_FILES, BOOK_LINES
 
@@ -90,3 +91,8 @@ def tables(spark: SparkSession, files: dict[str, bytes],
 
 def uid(n: int) -> str:
     return f"00000000-0000-0000-0000-{n:012d}"
+
+
+def stored(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
+    """A stored table made up for a test; columns that a row leaves out are NULL."""
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)

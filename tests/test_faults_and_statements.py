@@ -10,7 +10,7 @@ from ledgerloom.operators.statements import account_statements
 from ledgerloom.plans.ingest import profile_pairs
 from ledgerloom.schemas import TX_ENTRY, TX_HEADER
 from ledgerloom.sources.arrivals import read_arrivals
-from tests.books import book, detail, header, tables, uid
+from tests.books import book, detail, header, stored, tables, uid
 
 WHEN = datetime(2026, 8, 1, 12)
 
@@ -53,27 +53,27 @@ def test_every_fault_is_listed_where_it_stands(spark):
 
 def entry(arrival, sequence, account, amount, currency="ZAR"):
     """A stored payment made up for the test."""
-    values = {
+    return {
         "id": f"{arrival}-{sequence}", "arrival_id": arrival, "sequence": sequence, "creditor_account": account,
-        "currency": currency, "amount": None if amount is None else Decimal(amount), "version": 0,
+        "currency": currency, "amount": None if amount is None else Decimal(amount),
     }
-    return tuple(values.get(c) for c in TX_ENTRY.fieldNames())
 
 
-def stored_header(id_, arrival, date, updated=WHEN):
-    values = {"id": id_, "arrival_id": arrival, "business_date": date, "updated_at": updated}
-    return tuple(values.get(c) for c in TX_HEADER.fieldNames())
+def dated(id_, arrival, date, updated=WHEN):
+    return {"id": id_, "arrival_id": arrival, "business_date": date, "updated_at": updated}
 
 
 def test_statements_run_in_date_order(spark, scratch):
-    headers = spark.createDataFrame([
-        stored_header("h1", "a", "20260702"), stored_header("h2", "b", "20260701"),
-        stored_header("h3", "b", "20260709", datetime(2026, 7, 1)),  # older, so its date doesn't count
-    ], TX_HEADER)
-    entries = spark.createDataFrame([
+    headers = stored(
+        spark, TX_HEADER,
+        dated("h1", "a", "20260702"), dated("h2", "b", "20260701"),
+        dated("h3", "b", "20260709", datetime(2026, 7, 1)),  # older, so its date doesn't count
+    )
+    entries = stored(
+        spark, TX_ENTRY,
         entry("a", 1, "X", "1.10"), entry("a", 1, "X", "1.10"), entry("a", 2, "X", "2.20"), entry("b", 7, "X", "0.05"),
         entry("b", 1, "X", "9.00", "zar"), entry("b", 2, None, None), entry("lost", 1, "X", "100.00"),
-    ], TX_ENTRY)
+    )
     got = {tuple(r) for r in account_statements(headers, entries, scratch, parts=3).collect()}
     assert got == {
         ("X", "ZAR", 1, "20260701", "b", 7, Decimal("0.05"), Decimal("0.05")),
@@ -85,9 +85,9 @@ def test_statements_run_in_date_order(spark, scratch):
 
 
 def test_an_account_spread_over_many_ranges_adds_up(spark, scratch):
-    headers = spark.createDataFrame([stored_header("h", "a", "20260701")], TX_HEADER)
+    headers = stored(spark, TX_HEADER, dated("h", "a", "20260701"))
     rows = [entry("a", n, "HOT" if n % 10 else f"C{n}", f"{n}.01") for n in range(1, 2001)]
-    got = account_statements(headers, spark.createDataFrame(rows, TX_ENTRY), scratch, parts=16)
+    got = account_statements(headers, stored(spark, TX_ENTRY, *rows), scratch, parts=16)
     lines = defaultdict(list)
     for r in got.collect():
         lines[r["creditor_account"]].append((r["line_no"], r["sequence"], r["running_total"]))
@@ -101,5 +101,5 @@ def test_an_account_spread_over_many_ranges_adds_up(spark, scratch):
 
 
 def test_no_stored_rows_give_no_statement(spark, scratch):
-    empty = spark.createDataFrame([], TX_HEADER), spark.createDataFrame([], TX_ENTRY)
+    empty = stored(spark, TX_HEADER), stored(spark, TX_ENTRY)
     assert account_statements(*empty, scratch).count() == 0
