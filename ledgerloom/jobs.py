@@ -17,12 +17,15 @@ from ledgerloom.operators import audits, changes, checks, classify, faults, join
 from ledgerloom.operators.profile import file_facts, profile_files as _profile_files
 from ledgerloom.plans import reports
 from ledgerloom.plans.ingest import IngestSettings, decide, ingest, profile_pairs, write
+from ledgerloom.plans.write_books import arrival_of, write_books as _write_books
 from ledgerloom.schemas import PARSED_ENTRY_COLUMNS
 from ledgerloom.session import materialise, new_work_folder
 from ledgerloom.sinks import jdbc
+from ledgerloom.sinks.archive import BookArchive, restored_path
 from ledgerloom.sinks.store import SpineStore
 from ledgerloom.sources import spine
 from ledgerloom.sources.arrivals import read_arrivals as _read_arrivals
+from ledgerloom.sources.files import list_book_files, read_book_lines
 from ledgerloom.sources.records import (
     DEFAULT_BLOCK_BYTES,
     decoded_records,
@@ -415,6 +418,36 @@ def repair_entries(spark: SparkSession, folder: str) -> DataFrame:
     return store.entries()
 
 
+def archive_books(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed files after an ingest: whether each is archived, and its lines and
+    size as restored from the archive.  Finished files are archived twice, which adds
+    nothing."""
+    t, store, _ = _run(spark, folder)
+    work = new_work_folder(spark, "archive")
+    normal = _read_arrivals(t.arrivals)
+    finished = registry.finished_files(normal.valid, normal.quarantine, store.outcomes())
+    archive = BookArchive(spark, f"{work}/archive")
+    for _ in range(2):
+        archive.add(finished, t.book_files, t.book_lines)
+    root = archive.restore(f"{work}/restored")
+    sizes = list_book_files(spark, root).select(F.col("path").alias("_at"), F.col("size_bytes").alias("restored_bytes"))
+    records = read_book_lines(spark, root).groupBy(F.col("path").alias("_at")).agg(F.count("*").alias("_n"))
+    archived = archive.files().select("path", restored_path(root, F.col("path")).alias("_at"))
+    restored = archived.join(sizes, "_at", "left").join(records, "_at", "left")
+    files = t.book_files.select("path").distinct().join(restored, "path", "left")
+    there = F.col("_at").isNotNull()
+    return files.select(
+        "path", there.alias("archived"), F.when(there, F.coalesce("_n", F.lit(0))).alias("records"), "restored_bytes"
+    )
+
+
+def write_books(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all stored books, read back from the files they were written to."""
+    root = _write_books(*_spine(spark, folder), new_work_folder(spark, "written"), AMOUNT_SCALE)
+    records = decoded_records(_number_records(read_book_lines(spark, root)))
+    return records.select(arrival_of(F.col("path")).alias("arrival_id"), "record_index", "line")
+
+
 def ingest_twice_same_batch(spark: SparkSession, folder: str) -> DataFrame:
     """What is stored for each pair when two runs decide on the same tables before
     either writes."""

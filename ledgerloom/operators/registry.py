@@ -58,6 +58,14 @@ def pending_pairs(arrivals: DataFrame, run_outcomes: DataFrame) -> DataFrame:
     return latest_attempts(newer.drop("_done"))
 
 
+def finished_files(arrivals: DataFrame, invalid: DataFrame, run_outcomes: DataFrame) -> DataFrame:
+    """Paths that no run will read again: every arrival that names them is completed
+    or lies below a completed attempt, and no registry row with an invalid id does."""
+    done = completed_pairs(run_outcomes).groupBy("arrival_id").agg(F.max("attempt").alias("_done"))
+    waiting = arrivals.join(done, "arrival_id", "left").where("_done is null or attempt > _done").select("path")
+    return arrivals.select("path").distinct().join(waiting.union(invalid.select("path")), "path", "left_anti")
+
+
 def latest_outcomes(run_outcomes: DataFrame) -> DataFrame:
     """Per arrival: attempts recorded and the verdict of the latest one.
 
