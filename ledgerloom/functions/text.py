@@ -30,7 +30,3 @@ def trailing_spaces_removed(text: Column) -> Column:
 def cut(text: Column, field: Field) -> Column:
     """The 0-based half-open slice of a field; '' past the end of the line."""
     return F.substring(text, field.start + 1, field.width)
-
-
-def cut_range(text: Column, start: int, end: int) -> Column:
-    return F.substring(text, start + 1, end - start)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import audits, changes, checks, classify, faults, joins, parse, registry, repair, statements
-from ledgerloom.operators.profile import file_facts, profile_files as _profile_files
+from ledgerloom.operators.profile import PROFILE_COLUMNS, file_facts, profile_files as _profile_files
 from ledgerloom.plans import reports
 from ledgerloom.plans.ingest import IngestSettings, decide, ingest, profile_pairs, write
 from ledgerloom.plans.write_books import arrival_of, write_books as _write_books
@@ -156,16 +156,10 @@ def parse_entries(spark: SparkSession, folder: str) -> DataFrame:
 def profile_files(spark: SparkSession, folder: str) -> DataFrame:
     book_files = read_table(spark, folder, "book_files")
     return _profile_files(book_files, file_facts(read_table(spark, folder, "book_lines"))).select(
-        *_PROFILE_COLUMNS
+        *PROFILE_COLUMNS
     )
 
 
-_PROFILE_COLUMNS = (
-    "path", "record_count", "header_length", "detail_count", "first_detail_length",
-    "min_detail_length", "max_detail_length", "line_bytes", "size_bytes",
-)
-
-
 def check_missing_files(spark: SparkSession, folder: str) -> DataFrame:
     pairs = _normal(spark, folder)
     listing = read_table(spark, folder, "book_files").select("path").distinct()

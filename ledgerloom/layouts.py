@@ -61,16 +61,6 @@ V2_LENGTH = 169
 V3_LENGTH = 204
 DETAIL_LENGTHS = (V1_LENGTH, V2_LENGTH, V3_LENGTH)
 
-LAYOUT_FIELDS = {
-    "HEADER": HEADER_FIELDS,
-    "V1": DETAIL_V1_FIELDS,
-    "V2": DETAIL_V2_FIELDS,
-    "V3": DETAIL_V3_FIELDS,
-}
-
-# Layout name of a detail record by its exact length.
-DETAIL_LAYOUT_BY_LENGTH = {V1_LENGTH: "V1", V2_LENGTH: "V2", V3_LENGTH: "V3"}
-
 
 def header_field(name: str) -> Field:
     return next(f for f in HEADER_FIELDS if f.name == name)

@@ -31,14 +31,6 @@ ARRIVALS = _s(
     ("registered_at", TimestampType(), True),
 )
 
-NORMAL_ARRIVALS = _s(
-    ("arrival_id", StringType(), True),
-    ("attempt", IntegerType(), True),
-    ("path", StringType(), True),
-    ("original_name", StringType(), True),
-    ("registered_at", TimestampType(), True),
-)
-
 BOOK_FILES = _s(
     ("path", StringType(), True),
     ("size_bytes", LongType(), True),
