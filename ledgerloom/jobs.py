@@ -13,7 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import audits, changes, checks, classify, faults, joins, parse, registry, repair, statements
+from ledgerloom.operators import (
+    audits,
+    changes,
+    checks,
+    classify,
+    faults,
+    joins,
+    parse,
+    registry,
+    repair,
+    resent,
+    statements,
+)
 from ledgerloom.operators.profile import PROFILE_COLUMNS, file_facts, profile_files as _profile_files
 from ledgerloom.plans import reports
 from ledgerloom.plans.ingest import IngestSettings, decide, ingest, profile_pairs, write
@@ -455,6 +467,12 @@ def ingest_twice_same_batch(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stored_rows(decisions[1].verdicts, store)
 
 
+def resent_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals whose payments are also stored under another arrival, after an ingest."""
+    _, store, _ = _run(spark, folder)
+    return resent.resent_books(store.entries(), new_work_folder(spark, "resent"))
+
+
 def upsert_entries(spark: SparkSession, folder: str) -> DataFrame:
     _, store, _ = _run(spark, folder)
     return store.entries()
