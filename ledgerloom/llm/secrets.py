@@ -168,8 +168,10 @@ def common_words(documents: DataFrame, text_column: str = "text") -> Dictionary:
     """The words of at least three letters that occur in the most texts."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{3,}"), F.lit(0)))
     counted = documents.select(F.explode(words).alias("word")).groupBy("word").count()
-    top = counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
-    words = frozenset(r["word"].encode() for r in top)
+    # Written first: collected at once, every partition would send its own selection to the driver.
+    top = counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
+    top = materialise(top, new_work_folder(documents.sparkSession, "dictionary"))
+    words = frozenset(r["word"].encode() for r in top.collect())
     return Dictionary(words, sorted(set(map(len, words))))
 
 
