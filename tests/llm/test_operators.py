@@ -373,6 +373,17 @@ def test_embedding_links(spark, monkeypatch):
     assert found == {i: (int(near[i].sum()) if i < len(rows) else 0, groups[i]) for i in range(len(vectors))}
 
 
+def test_intervals_are_sent_once_for_each_part(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "PARTS", 3)
+    dealt = embeddings.dealt_intervals(spark.range(40).withColumnRenamed("id", "interval")).collect()
+    assert len(dealt) == 3 * 40
+    meetings = {}
+    for row in dealt:
+        meetings.setdefault((row["first"], row["second"]), set()).add(row["interval"])
+    met = {(a, b) for group in meetings.values() for a in group for b in group}
+    assert len(met) == 40 * 40
+
+
 def test_shards_have_equal_bytes(spark):
     rng = random.Random(6)
     texts = [None, *("t" * rng.randint(0, 50) + str(rng.randint(0, 300)) for _ in range(2000)), *["copy"] * 1000]
