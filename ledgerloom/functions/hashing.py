@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,10 @@ def stable_uuid(namespace: str, *key: Column) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
+
+
+def row_sums(rows: DataFrame, group: str) -> DataFrame:
+    """(group, _sums): the number of each group's rows and two sums of their hashes,
+    which need no order.  Groups with equal rows have equal sums."""
+    hashes = [F.xxhash64(F.lit(seed), F.struct(*rows.columns)).cast("decimal(38,0)") for seed in (1, 2)]
+    return rows.groupBy(group).agg(F.struct(F.count("*"), *map(F.sum, hashes)).alias("_sums"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,14 @@ def short_list(keys: DataFrame, column: str) -> list | None:
 
 
 def keep_keys(big: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Rows of ``big`` whose ``column`` is among the values of ``keys``.
+    """Rows of ``big`` whose ``column`` is among the values of ``keys``; see
+    ``keeper``."""
+    return keeper(keys, column)(big)
+
+
+def keeper(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for tables: rows whose ``column`` is among the values of ``keys``,
+    which are read once however many tables are filtered.
 
     A short list of values becomes an IN filter that reaches the scan, so a
     table clustered by the column is read only where the values lie.  A longer
@@ -92,8 +100,9 @@ def keep_keys(big: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """
     wanted = short_list(keys, column)
     if wanted is not None:
-        return big.where(F.col(column).isin(wanted))
-    return big.join(broadcast_if_small(keys.select(column).distinct()), column, "left_semi")
+        return lambda big: big.where(F.col(column).isin(wanted))
+    few = broadcast_if_small(keys.select(column).distinct())
+    return lambda big: big.join(few, column, "left_semi")
 
 
 def materialise(df: DataFrame, folder: str) -> DataFrame:

@@ -183,3 +183,34 @@ def test_rows_of_a_stopped_upsert_are_not_seen_and_none_are_lost(spark, scratch)
     assert sorted(store.entries().collect()) == before
     listed = spark.read.parquet(f"{scratch}/store/entries_listed").orderBy("run").collect()
     assert [r["arrival_id"] for r in listed][-1] == "a" and len(listed) == 3
+
+
+def test_rows_that_are_stored_already_are_not_written_again(spark, scratch):
+    schema = ("arrival_id string, sequence int, record_type string, e2e_raw string, e2e string, "
+              "creditor_account string, contract_ref string, currency string, amount_raw string, "
+              "amount decimal(18,2), branch_code string, debtor_name string, debtor_account string, "
+              "acc_type_seq string, mandate_ref string, content_hash string")
+    store = empty_store(spark, f"{scratch}/store")
+    store.upsert_entries(spark.createDataFrame(entry_rows("a", 5) + entry_rows("b", 1), schema), NOW1)
+    before = sorted(store.entries().collect())
+    store.upsert_entries(spark.createDataFrame(entry_rows("a", 5), schema), NOW2)
+    assert sorted(store.entries().collect()) == before
+    assert store.version().runs == {1}
+    store.upsert_entries(spark.createDataFrame(entry_rows("a", 5) + entry_rows("b", 2), schema), NOW2)
+    assert spark.read.parquet(f"{scratch}/store/entries/run=2").select("arrival_id").distinct().count() == 1
+    assert [r["sequence"] for r in store.entries().where("arrival_id = 'b'").orderBy("sequence").collect()] == [1, 2]
+
+
+def test_book_files_are_read_once(spark, scratch):
+    arrivals, files, lines = tables(spark, FILES, ARRIVALS)
+    asked = []
+
+    def read(paths):
+        asked.append(paths)
+        return lines.join(paths, "path", "left_semi")
+
+    a, b = empty_store(spark, f"{scratch}/a"), empty_store(spark, f"{scratch}/b")
+    ingest(spark, a, arrivals, files, read, f"{scratch}/ra", None, NOW1)
+    ingest(spark, b, arrivals, files, lines, f"{scratch}/rb", None, NOW1)
+    assert len(asked) == 1
+    assert snapshot(a) == snapshot(b)
