@@ -203,3 +203,10 @@ def test_comparison_of_ingests(spark):
     right = spark.createDataFrame([("a", 1, None), ("a", 2, "x"), ("b", 1, "y"), ("c", 1, None)], left.schema)
     found = {(*r,) for r in diff_ingests(left, right).select("side", *left.columns).collect()}
     assert found == {("left", "a", 1, None), ("right", "c", 1, None)}
+
+
+def test_equal_ingests_are_compared_without_moving_their_rows_again(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "arrival_id string, n int")
+    same = diff_ingests(left, left.repartition(5))
+    assert same.columns == ["arrival_id", "n", "side"]
+    assert "Exchange" not in same._jdf.queryExecution().executedPlan().toString()
