@@ -71,16 +71,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
-# Up to this many key values are pushed into a Parquet scan as an IN filter,
-# which skips row groups by their statistics instead of reading every one.
-PUSHED_VALUE_LIMIT = 10_000
+# Longest list of key values that is brought together in one place.
+SHORT_LIST_LIMIT = 10_000
+# Up to this many key values become a list in a filter.  Each takes about a
+# millisecond to plan, so longer lists would take longer than the join they spare.
+PUSHED_VALUE_LIMIT = 1_000
 
 
-def short_list(keys: DataFrame, column: str) -> list | None:
-    """The distinct values of a column, or None if there are more than
-    ``PUSHED_VALUE_LIMIT``."""
-    few = keys.select(column).distinct().limit(PUSHED_VALUE_LIMIT + 1).collect()
-    return [r[0] for r in few if r[0] is not None] if len(few) <= PUSHED_VALUE_LIMIT else None
+def short_list(keys: DataFrame, column: str, limit: int = SHORT_LIST_LIMIT) -> list | None:
+    """The distinct values of a column, or None if there are more than ``limit``."""
+    few = keys.select(column).distinct().limit(limit + 1).collect()
+    return [r[0] for r in few if r[0] is not None] if len(few) <= limit else None
 
 
 def keep_keys(big: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -93,16 +94,17 @@ def keeper(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """A filter for tables: rows whose ``column`` is among the values of ``keys``,
     which are read once however many tables are filtered.
 
-    A short list of values becomes an IN filter that reaches the scan, so a
-    table clustered by the column is read only where the values lie.  A longer
-    list is a broadcast semi join when it is small enough, else a shuffle semi
-    join.
+    A short list of values becomes an IN filter that reaches the scan, so a table
+    clustered by the column is read only where they lie.  Of more values the range
+    reaches it, and a semi join keeps the rows: a broadcast one if they are few enough.
     """
-    wanted = short_list(keys, column)
-    if wanted is not None:
-        return lambda big: big.where(F.col(column).isin(wanted))
+    values = short_list(keys, column, PUSHED_VALUE_LIMIT)
+    if values is not None:
+        listed = F.col(column).isin(values)
+        return lambda big: big.where(listed)
+    low, high = keys.agg(F.min(column), F.max(column)).first()
     few = broadcast_if_small(keys.select(column).distinct())
-    return lambda big: big.join(few, column, "left_semi")
+    return lambda big: big.where(F.col(column).between(low, high)).join(few, column, "left_semi").select(*big.columns)
 
 
 def materialise(df: DataFrame, folder: str) -> DataFrame:

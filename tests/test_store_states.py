@@ -18,6 +18,7 @@ from ledgerloom.operators.repair import repair_entries
 from ledgerloom.plans.ingest import decide, ingest, write
 from ledgerloom.plans.reports import ingest_summary, stored_rows
 from ledgerloom.schemas import ARRIVALS, RUN_OUTCOMES, TX_ENTRY, TX_HEADER
+from ledgerloom.session import keep_keys
 from ledgerloom.sinks.store import SpineStore
 from tests.books import tables, uid
 from tests.test_ingest import ARRIVALS as REGISTERED, FILES, NOW1, NOW2, empty_store, good, snapshot
@@ -210,3 +211,24 @@ def test_equal_ingests_are_compared_without_moving_their_rows_again(spark):
     same = diff_ingests(left, left.repartition(5))
     assert same.columns == ["arrival_id", "n", "side"]
     assert "Exchange" not in same._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_rows_are_not_shuffled_for_a_long_listing(spark, scratch, capsys):
+    store = empty_store(spark, f"{scratch}/store")
+    ingest(spark, store, *tables(spark, TWO, [OLDER]), f"{scratch}/1", now=NOW1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the listing were above it
+    try:
+        store.entries().explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_many_keys_are_joined_not_listed(spark, capsys):
+    rows = spark.range(5000).selectExpr("id % 7 as other", "cast(id as string) as key")
+    kept = keep_keys(rows, spark.range(1500).selectExpr("cast(id * 2 as string) as key"), "key")
+    assert kept.columns == rows.columns
+    assert {int(r["key"]) for r in kept.collect()} == set(range(0, 3000, 2)) and kept.count() == 1500
+    kept.explain()
+    assert "LeftSemi" in capsys.readouterr().out
