@@ -232,3 +232,13 @@ def test_many_keys_are_joined_not_listed(spark, capsys):
     assert {int(r["key"]) for r in kept.collect()} == set(range(0, 3000, 2)) and kept.count() == 1500
     kept.explain()
     assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_tables_that_were_never_written_cost_nothing(spark, scratch):
+    store = SpineStore(spark, f"{scratch}/store", outcomes=spark.range(3).selectExpr(
+        "cast(id as string) arrival_id", "1 attempt", "'' verdict", "'' reason", "id run_id", "now() decided_at"))
+    for rows, steps in ((store.headers(), ("Scan ExistingRDD", "Join")), (store.outcomes(), ("Scan ExistingRDD", "Union"))):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in steps if step in plan]
+    assert (store.entries().count(), store.headers().count(), store.outcomes().count()) == (0, 0, 3)
+    assert store.entries().dtypes == [(f.name, f.dataType.simpleString()) for f in TX_ENTRY.fields]
